@@ -94,3 +94,44 @@ def request_outcome(text):
     if not valid:
         return "error", "url", None, None
     return "keep", None, host, int(el)
+
+
+def decode(payload):
+    return None if payload is None else bytes(payload).decode("utf-8", "replace")
+
+
+def epoch_second(ts):
+    """Whole UTC epoch second of a datetime (aware or naive UTC)."""
+    import calendar
+    import math
+
+    if ts.tzinfo is not None:
+        return math.floor(ts.timestamp())
+    return calendar.timegm(ts.utctimetuple())
+
+
+def trunc_div(total, count):
+    q = abs(total) // count
+    return q if total >= 0 else -q
+
+
+def windows(records, length=10, slide=1):
+    """{(window_start_second, host): (n, avg)} from (second, host, elapsed) records."""
+    acc = {}
+    for s, host, el in records:
+        last = s - (s % slide)
+        w = last
+        while w + length > s:
+            n, t = acc.get((w, host), (0, 0))
+            acc[(w, host)] = (n + 1, t + el)
+            w -= slide
+    return {k: (n, trunc_div(t, n)) for k, (n, t) in acc.items()}
+
+
+def grouped(records):
+    """{key: (n, avg)} from (key, elapsed) records."""
+    acc = {}
+    for key, el in records:
+        n, t = acc.get(key, (0, 0))
+        acc[key] = (n + 1, t + el)
+    return {k: (n, trunc_div(t, n)) for k, (n, t) in acc.items()}
