@@ -38,8 +38,7 @@ def _closes_once_at_end(text: Column) -> Column:
         return F.struct(depth.alias("depth"), closed.alias("closed"))
 
     start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed"))
-    walk = F.aggregate(brackets, start, step)
-    return (walk["depth"] == 0) & (walk["closed"] == 1)
+    return F.aggregate(brackets, start, step, lambda acc: (acc["depth"] == 0) & (acc["closed"] == 1))
 
 
 def json_object(text: Column) -> Column:

@@ -69,7 +69,8 @@ def parse_api_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def validate_api_lines(parsed: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``outcome``, ``reason`` and the typed ``application``, ``api_name``
-    and ``duration`` (NULL unless the line is kept) to :func:`parse_api_lines` output."""
+    and ``duration`` to :func:`parse_api_lines` output.  The typed fields are
+    meaningful for kept lines only."""
     value, obj = F.col(value_col), F.col("obj")
     kinds = {k: json_field_kind(obj, k) for k in API_KEYS}
     missing = None
@@ -85,14 +86,13 @@ def validate_api_lines(parsed: DataFrame, value_col: str = "value") -> DataFrame
         (kinds["api_name"] != "STRING", ERROR, "api_name_type"),
         (~is_json_number_or_null(kinds["duration"]), ERROR, "duration_type"),
     ])
-    kept = outcome == "keep"
     return parsed.select(
         "*",
         outcome.alias("outcome"),
         reason.alias("reason"),
-        F.when(kept, json_string_field(obj, "application")).alias("application"),
-        F.when(kept, json_string_field(obj, "api_name")).alias("api_name"),
-        F.when(kept, json_float_field(obj, "duration")).alias("duration"),
+        json_string_field(obj, "application").alias("application"),
+        json_string_field(obj, "api_name").alias("api_name"),
+        json_float_field(obj, "duration").alias("duration"),
     ).drop("obj")
 
 

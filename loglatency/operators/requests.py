@@ -41,8 +41,9 @@ def parse_request_text(records: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def validate_requests(parsed: DataFrame, text_col: str = "text") -> DataFrame:
-    """Adds ``outcome``, ``reason``, ``host`` and ``elapsed`` (both NULL unless
-    kept) to :func:`parse_request_text` output.  A NULL text is a null payload."""
+    """Adds ``outcome``, ``reason``, ``host`` and ``elapsed`` to
+    :func:`parse_request_text` output; the last two are meaningful for kept
+    records only.  A NULL text is a null payload."""
     obj = F.col("obj")
     uri = json_string_field(obj, URI_KEY)
     elapsed_text = json_string_field(obj, ELAPSED_KEY)
@@ -57,13 +58,8 @@ def validate_requests(parsed: DataFrame, text_col: str = "text") -> DataFrame:
         (elapsed.isNull(), ERROR, "elapsed_value"),
         (host.isNull(), ERROR, "url"),
     ])
-    kept = outcome == "keep"
     return parsed.select(
-        "*",
-        outcome.alias("outcome"),
-        reason.alias("reason"),
-        F.when(kept, host).alias("host"),
-        F.when(kept, elapsed).alias("elapsed"),
+        "*", outcome.alias("outcome"), reason.alias("reason"), host.alias("host"), elapsed.alias("elapsed")
     ).drop("obj")
 
 

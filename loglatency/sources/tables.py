@@ -36,9 +36,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of ``<root>/<name>.parquet``.
+
+    With ``spread``, an input that splits into fewer scan tasks than the
+    cluster has cores (a small table stored as one row group) is spread
+    round-robin over the cores, so the per-line parsing that follows runs in
+    parallel.  A large input already splits into many tasks and is left as
+    it is: no shuffle is added at scale.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
