@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 # Runtime SQL settings every job needs:
 # * UTC, so that "the second" and "the day" of a timestamp are UTC ones;
 # * repeated JSON keys are accepted and the last one wins;
-# * adaptive execution re-plans shuffles (partition coalescing, skew splits).
+# * adaptive execution re-plans shuffles (partition coalescing, skew splits);
+# * stream state lives in RocksDB (off-heap, incremental checkpoints), so
+#   window and per-record state can grow past executor memory.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

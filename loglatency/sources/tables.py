@@ -57,12 +57,16 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
+                 spread: bool = True) -> DataFrame:
     """The table as a stream: its files under ``root`` arrive as new input.
 
-    The schema is fixed up front (a stream never infers it).
+    The schema is fixed up front (a stream never infers it).  A staged table
+    is one file, which a micro-batch would read in a single task; ``spread``
+    deals its rows round-robin over the cores before the per-record parsing.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    stream = reader.parquet(root)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
