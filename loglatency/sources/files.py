@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def _relative(file_path, folder: str):
     """``file_path`` relative to ``folder`` (scheme and folder prefix removed)."""
-    marker = "/" + folder.rstrip("/").split("://", 1)[-1].lstrip("/") + "/"
+    bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", folder.rstrip("/"))
+    marker = "/" + bare.lstrip("/") + "/"
     pos = F.instr(file_path, marker)
     return F.when(pos > 0, F.substr(file_path, pos + F.lit(len(marker)))).otherwise(file_path)
 

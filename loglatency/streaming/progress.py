@@ -25,6 +25,34 @@ from loglatency.streaming.runner import (
 )
 
 
+# What the position queries return, stated as plain SQL over the raw tables
+# (DuckDB dialect); the tests compare the streaming jobs with these.
+KAFKA_PROGRESS_SQL = """
+SELECT topic, "partition",
+       MIN("offset") AS first_offset,
+       MAX("offset") + 1 AS next_offset,
+       COUNT(*) AS n_messages
+FROM request_messages
+GROUP BY topic, "partition"
+"""
+
+SHARD_PROGRESS_SQL = """
+SELECT shard_id,
+       arg_max(sequence_number, lpad(ltrim(sequence_number, '0'), 128, '0')) AS last_sequence_number,
+       COUNT(DISTINCT sequence_number) AS n_records,
+       COUNT(*) AS n_deliveries,
+       MAX(arrival_ts) AS last_arrival_ts
+FROM request_shard_records
+GROUP BY shard_id
+"""
+
+DIRECTORY_PROGRESS_SQL = """
+SELECT path, MAX(modified_at) AS modified_at, COUNT(*) AS n_lines
+FROM request_log_files
+GROUP BY path
+"""
+
+
 def _run(rows: DataFrame, checkpoint: str, output: str, trigger: str) -> StreamingQuery:
     prepare_output(rows.sparkSession, output, rows.schema)
     return start_stream(rows, checkpoint, batch_folder_sink(output), "update", trigger)

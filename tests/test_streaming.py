@@ -233,3 +233,30 @@ def test_snapshot_stream_with_fixed_clock_equals_batch(spark, table_dir, tmp_pat
     got = {r.host: (r.n_requests, r.avg_elapsed) for r in snapshot.read_snapshot(spark, str(tmp_path / "out")).collect()}
     want = {r.host: (r.n_requests, r.avg_elapsed) for r in host_latency.host_snapshot(requests.shard_timings(raw)).collect()}
     assert got == want
+
+
+def _duckdb_rows(table_dir, sql, table):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_dir}/{table}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+def _utc(ts):
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+def test_progress_queries_match_their_sql(spark, table_dir, tmp_path):
+    stream = stream_table(spark, table_dir, "request_messages")
+    progress.kafka_positions(stream, str(tmp_path / "k_ck"), str(tmp_path / "k_out"))
+    got = sorted(tuple(r) for r in progress.read_kafka_positions(spark, str(tmp_path / "k_out")).collect())
+    assert got == sorted(_duckdb_rows(table_dir, progress.KAFKA_PROGRESS_SQL, "request_messages"))
+    stream = stream_table(spark, table_dir, "request_shard_records")
+    progress.shard_positions(stream, str(tmp_path / "s_ck"), str(tmp_path / "s_out"))
+    got = sorted(tuple(r) for r in progress.read_shard_positions(spark, str(tmp_path / "s_out")).collect())
+    want = sorted(_duckdb_rows(table_dir, progress.SHARD_PROGRESS_SQL, "request_shard_records"))
+    assert [g[:4] for g in got] == [w[:4] for w in want]
+    spark_utc = [_utc(g[4]) for g in got]
+    assert spark_utc == [_utc(w[4]) for w in want]
