@@ -119,3 +119,20 @@ def test_uri_hosts_and_message_text(spark, table_dir):
     texts = requests.kafka_message_text(raw).collect()
     live = [r for r in raw.collect() if r.topic == "edge-timings" and r.value is not None]
     assert {(r.partition, r.offset): r.text for r in texts} == {(r.partition, r.offset): bf.decode(r.value) for r in live}
+
+
+def test_write_jobs(spark, tmp_path):
+    from loglatency.plans import host_latency
+
+    msgs = _messages(spark, [(s, t) for s, t, _, _ in RECORDS] + [(0, None)])
+    requests.write_message_timings(msgs, str(tmp_path / "timings"), str(tmp_path / "quarantine"))
+    assert spark.read.parquet(str(tmp_path / "timings")).count() == 8
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert sorted(r.reason for r in bad.collect()) == sorted(r for _, _, o, r in RECORDS if o == "error")
+    outcomes = requests.write_outcome_quarantine(requests.message_outcomes(msgs), str(tmp_path / "q2"))
+    assert outcomes.count() == len(RECORDS) + 1
+    assert spark.read.parquet(str(tmp_path / "q2")).count() == bad.count()
+    daily = host_latency.daily_host_latency(requests.kafka_timings(msgs))
+    host_latency.write_daily_summary(daily, str(tmp_path / "daily"))
+    assert (tmp_path / "daily" / "day=1970-01-01").is_dir()
+    assert spark.read.parquet(str(tmp_path / "daily")).count() == daily.count()

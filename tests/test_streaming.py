@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import brute_force as bf
@@ -22,9 +23,15 @@ def _window_map(df):
 
 
 def _split_table(spark, table_dir, name, out, parts=3, order="arrival_ts"):
-    """The table split into ``parts`` Parquet files in time order, for multi-batch streams."""
+    """The table split into ``parts`` Parquet files landing one after another
+    in ``order``, for streams that read one file per batch."""
+    import time
+
     df = spark.read.parquet(f"{table_dir}/{name}.parquet")
-    df.repartitionByRange(parts, order).write.parquet(out)
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
+    for i in range(1, parts + 1):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(out)
+        time.sleep(0.05)
     return out
 
 
@@ -260,3 +267,16 @@ def test_progress_queries_match_their_sql(spark, table_dir, tmp_path):
     assert [g[:4] for g in got] == [w[:4] for w in want]
     spark_utc = [_utc(g[4]) for g in got]
     assert spark_utc == [_utc(w[4]) for w in want]
+
+
+def test_closed_windows_written_once_and_open_ones_flushed(spark, table_dir, tmp_path):
+    src = _split_table(spark, table_dir, "request_messages", str(tmp_path / "src"), order="timestamp")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    timings = requests.kafka_timings(stream, topic="edge-timings")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    streams.run_closed_window_job(timings, "arrival_ts", ck, out)
+    emitted = spark.read.parquet(out)
+    assert emitted.groupBy("window_start", "host").count().where("count > 1").count() == 0
+    got = _window_map(streams.read_closed_and_open_windows(spark, ck, out))
+    batch = requests.kafka_timings(spark.read.parquet(src), topic="edge-timings")
+    assert got == _window_map(host_latency.sliding_host_latency(batch, "arrival_ts", 60, 60))
