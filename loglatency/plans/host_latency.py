@@ -52,17 +52,19 @@ def latest_second(timings: DataFrame, ts_col: str):
 
 
 def host_snapshot(timings: DataFrame, ts_col: str = "arrival_ts", as_of: int | None = None,
-                  length: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+                  length: int = DEFAULT_WINDOW_SECONDS, arrivals: DataFrame | None = None) -> DataFrame:
     """``host, n_requests, avg_elapsed`` over records arriving in the ``length``
-    seconds up to and including ``as_of`` (default: the latest second seen).
+    seconds up to and including ``as_of``.
 
-    Hosts idle during those seconds have no row.  The default ``as_of`` is a
-    one-row aggregate joined back (a broadcast of one row), not a value
-    brought to the driver.
+    Hosts idle during those seconds have no row.  Without ``as_of`` the view
+    is taken at the latest arrival second of ``arrivals`` (the raw input, so
+    unreadable records count too; default: the timings themselves).  That
+    second is a one-row aggregate joined back as a broadcast of one row, not
+    a value brought to the driver.
     """
     seconds = timings.select(arrival_second(F.col(ts_col)).alias("second"), "host", "elapsed")
     if as_of is None:
-        bound = latest_second(timings, ts_col)
+        bound = latest_second(arrivals if arrivals is not None else timings, ts_col)
     else:
         bound = timings.sparkSession.range(1).select(F.lit(as_of).cast("bigint").alias("as_of"))
     recent = seconds.join(F.broadcast(bound), (F.col("second") <= F.col("as_of"))
@@ -70,6 +72,24 @@ def host_snapshot(timings: DataFrame, ts_col: str = "arrival_ts", as_of: int | N
     return host_latency_columns(latency_sums(recent, ["host"]), ["host"])
 
 
+def recent_rows(rows: DataFrame, ts_col: str, as_of: int | None = None,
+                length: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Raw rows whose arrival second lies in ``(as_of - length, as_of]``;
+    ``as_of`` defaults to the latest arrival second of ``rows``.
+
+    Applied before any parsing, so a snapshot parses ten seconds of records
+    rather than the whole input.  The bound is a one-row aggregate joined back
+    as a broadcast.
+    """
+    if as_of is None:
+        bound = latest_second(rows, ts_col)
+    else:
+        bound = rows.sparkSession.range(1).select(F.lit(as_of).cast("bigint").alias("as_of"))
+    second = arrival_second(F.col(ts_col))
+    recent = rows.join(F.broadcast(bound), (second <= F.col("as_of")) & (second > F.col("as_of") - F.lit(length)))
+    return recent.drop("as_of")
+
+
 def window_report_lines(windows: DataFrame) -> DataFrame:
     """``window_start, line`` with ``line = host: n_requests, avg_elapsed``."""
     return windows.select(
@@ -133,4 +153,5 @@ def host_latency_backfill_query(spark: SparkSession, root: str, from_second: int
 def live_host_snapshot_query(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
     """Per host, the last ten seconds up to ``as_of`` (default: the latest second) of the shard stream."""
     configure_session(spark)
-    return host_snapshot(shard_timings(read_table(spark, root, "request_shard_records")), as_of=as_of)
+    records = recent_rows(read_table(spark, root, "request_shard_records", spread=False), "arrival_ts", as_of)
+    return host_latency_columns(latency_sums(shard_timings(records), ["host"]), ["host"])
