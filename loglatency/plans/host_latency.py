@@ -3,6 +3,7 @@ per host, per sliding window, per day, or as a live snapshot at one second."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,8 +121,8 @@ def write_backfill(spark: SparkSession, rebuilt: DataFrame, output: str, from_se
     fresh = rebuilt.select(*HOST_LATENCY_COLUMNS, hour)
     try:
         existing = spark.read.parquet(output)
-    except Exception:  # no table yet: nothing to keep
-        existing = None
+    except AnalysisException:
+        existing = None  # no table yet: nothing to keep
     if existing is not None:
         touched = fresh.select("window_hour").distinct()
         start = F.unix_seconds(F.col("window_start"))

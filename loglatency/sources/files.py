@@ -31,6 +31,18 @@ def read_log_files(spark: SparkSession, pattern: str, relative_to: str | None =
     return lines.select(path.alias("path"), "value")
 
 
+def read_landed_files(spark: SparkSession, pattern: str, relative_to: str | None = None) -> DataFrame:
+    """Lines of archived files matching ``pattern`` as ``path, modified_at,
+    value``, in batch: the same rows a folder watch would have streamed."""
+    lines = spark.read.option("lineSep", "\n").text(pattern)
+    path = F.col("_metadata.file_path")
+    if relative_to:
+        path = _relative(path, relative_to)
+    return lines.select(
+        path.alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"), "value"
+    )
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,
