@@ -42,7 +42,8 @@ def snapshot_state_function(
     """The per-host state function.
 
     ``clock(state)`` returns the current epoch second; by default the batch's
-    processing time.  Input frames carry ``second`` and ``elapsed``.
+    processing time.  Input frames carry per-second partial sums: ``second``,
+    ``n`` and ``total`` (see :func:`combine_per_second`).
     """
     if clock is None:
         def clock(state: GroupState) -> int:
@@ -57,12 +58,7 @@ def snapshot_state_function(
             for s, n, t in zip(seconds, counts, sums):
                 buckets[int(s)] = [int(n), int(t)]
         for frame in frames:
-            if frame.empty:
-                continue
-            # Per-second counts and exact sums (Python integers, never int64 overflow).
-            per_second = frame["elapsed"].astype(object).groupby(frame["second"]).agg(["count", "sum"])
-            for sec, n, total in zip(per_second.index.tolist(), per_second["count"].tolist(),
-                                     per_second["sum"].tolist()):
+            for sec, n, total in zip(frame["second"].tolist(), frame["n"].tolist(), frame["total"].tolist()):
                 b = buckets.setdefault(int(sec), [0, 0])
                 b[0] += int(n)
                 b[1] += int(total)
@@ -97,16 +93,38 @@ def snapshot_state_function(
     return step
 
 
+PARTIAL_SCHEMA = "host STRING, second BIGINT, n BIGINT, total DECIMAL(38,0)"
+
+
+def combine_per_second(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: each partition's records summed per (host, second),
+    with exact Python-integer sums, before they are shuffled by host."""
+    for frame in batches:
+        if frame.empty:
+            continue
+        grouped = frame.assign(elapsed=frame["elapsed"].astype(object)).groupby(
+            ["host", "second"], dropna=False, sort=False)["elapsed"]
+        out = grouped.agg(["count", "sum"]).reset_index()
+        yield pd.DataFrame({
+            "host": out["host"],
+            "second": out["second"].astype("int64"),
+            "n": out["count"].astype("int64"),
+            "total": [Decimal(int(v)) for v in out["sum"]],
+        })
+
+
 def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
                     length: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Streaming snapshot rows ``as_of, host, n_requests, avg_elapsed``.
 
-    Rows are grouped by host before the state function, so each host's
-    buckets live in one state row; a hot host's records reach its task as
-    Arrow batches and are folded into at most ``length`` buckets.
+    Records are first summed per (host, second) inside each partition
+    (``mapInPandas``), so a hot host sends at most one partial row per second
+    and partition through the shuffle; the state function then folds those
+    partials into at most ``length`` buckets per host.
     """
     seconds = timings.select("host", F.unix_seconds(F.col(ts_col)).alias("second"), "elapsed")
-    return seconds.groupBy("host").applyInPandasWithState(
+    partials = seconds.mapInPandas(combine_per_second, PARTIAL_SCHEMA)
+    return partials.groupBy("host").applyInPandasWithState(
         snapshot_state_function(clock, length),
         SNAPSHOT_SCHEMA,
         STATE_SCHEMA,

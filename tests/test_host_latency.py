@@ -112,3 +112,15 @@ def test_backfill_range_and_overwrite(spark, table_dir, tmp_path):
         else:
             assert old[(w, h)] == v
     assert {k for k in old if not (lo - 9 <= k[0] < hi)} | set(new) == set(table)
+
+
+def test_sums_beyond_64_bits_stay_exact(spark):
+    big = 9223372036854775807
+    rows = [(0, '{"request-uri":"http://h/","timer-elapsed":"%d"}' % v) for v in (big, big, -big + 1)]
+    timings = requests.kafka_timings(_messages(spark, rows))
+    got = _window_map(host_latency.sliding_host_latency(timings, "arrival_ts"))
+    assert got[(0, "h")] == (3, bf.trunc_div(big + big - big + 1, 3))
+    two = requests.kafka_timings(_messages(spark, rows[:2]))
+    assert _window_map(host_latency.sliding_host_latency(two, "arrival_ts"))[(0, "h")] == (2, big)
+    daily = host_latency.daily_host_latency(two).first()
+    assert (daily.n_requests, daily.avg_elapsed) == (2, big)

@@ -216,7 +216,10 @@ def test_snapshot_state_function_ticks_and_forgets():
     now = {"t": 100}
     fn = snapshot.snapshot_state_function(clock=lambda state: now["t"])
     state = _FakeState()
-    out = list(fn(("h",), iter([pd.DataFrame({"second": [95, 100, 100], "elapsed": [-7, 0, 10]})]), state))
+    records = pd.DataFrame({"host": ["h"] * 3, "second": [95, 100, 100], "elapsed": [-7, 0, 10]})
+    partials = list(snapshot.combine_per_second(iter([records])))
+    assert partials[0][["second", "n"]].values.tolist() == [[95, 1], [100, 2]]
+    out = list(fn(("h",), iter(partials), state))
     assert out[0].values.tolist() == [[100, "h", 3, 1]]
     now["t"] = 103  # three ticks without data: every missed second is reported
     out = list(fn(("h",), iter([]), state))
