@@ -210,3 +210,28 @@ def request_uri_hosts_query(spark: SparkSession, root: str) -> DataFrame:
     """Host (or invalid) of every distinct request URL on both topics."""
     configure_session(spark)
     return uri_hosts(read_table(spark, root, "request_messages"))
+
+
+# ---------------------------------------------------------------- record quality
+
+
+def request_reasons(messages: DataFrame, records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Data-quality summary across the three transports: per ``source``
+    (``topic:<name>``, ``shards`` or ``folder``), outcome and reason, the
+    number of records (every message, delivery and line counted)."""
+    topics = validate_requests(parse_request_text(message_texts(messages))).select(
+        F.concat(F.lit("topic:"), F.col("topic")).alias("source"), "outcome", "reason")
+    shards = validate_requests(parse_request_text(shard_payloads(records))).select(
+        F.lit("shards").alias("source"), "outcome", "reason")
+    folder = validate_requests(parse_request_text(landed, "value"), "value").select(
+        F.lit("folder").alias("source"), "outcome", "reason")
+    return topics.unionByName(shards).unionByName(folder).groupBy("source", "outcome", "reason").agg(
+        F.count(F.lit(1)).alias("n_records"))
+
+
+def request_reasons_query(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome and reason counts of request records per transport."""
+    configure_session(spark)
+    return request_reasons(read_table(spark, root, "request_messages"),
+                           read_table(spark, root, "request_shard_records"),
+                           read_table(spark, root, "request_log_files"))

@@ -136,3 +136,27 @@ def test_write_jobs(spark, tmp_path):
     host_latency.write_daily_summary(daily, str(tmp_path / "daily"))
     assert (tmp_path / "daily" / "day=1970-01-01").is_dir()
     assert spark.read.parquet(str(tmp_path / "daily")).count() == daily.count()
+
+
+def test_reason_summaries(spark, table_dir):
+    from loglatency.plans import slow_calls
+
+    msgs = spark.read.parquet(f"{table_dir}/request_messages.parquet")
+    shards = spark.read.parquet(f"{table_dir}/request_shard_records.parquet")
+    landed = spark.read.parquet(f"{table_dir}/request_log_files.parquet")
+    got = {(r.source, r.outcome, r.reason): r.n_records for r in requests.request_reasons(msgs, shards, landed).collect()}
+    want = collections.Counter()
+    for r in msgs.collect():
+        want[("topic:" + r.topic, *bf.request_outcome(bf.decode(r.value))[:2])] += 1
+    for r in shards.collect():
+        want[("shards", *bf.request_outcome(bf.decode(r.data))[:2])] += 1
+    for r in landed.collect():
+        want[("folder", *bf.request_outcome(r.value)[:2])] += 1
+    assert got == dict(want)
+    lines = spark.read.parquet(f"{table_dir}/api_log_lines.parquet")
+    got = {(r.service, str(r.day), r.outcome, r.reason): r.n_lines for r in slow_calls.line_reasons_daily(lines).collect()}
+    want = collections.Counter()
+    for r in lines.collect():
+        parts = r.path.split("/")
+        want[(parts[-3], parts[-2], *bf.api_line_outcome(r.value))] += 1
+    assert got == dict(want)
