@@ -102,9 +102,8 @@ def window_report_lines(windows: DataFrame) -> DataFrame:
 
 
 def write_daily_summary(summary: DataFrame, output: str) -> None:
-    """The daily summary, partitioned by day; a rerun replaces the days it covers."""
-    (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(output))
+    """The daily summary, partitioned by day, in a new output folder."""
+    summary.write.mode("errorifexists").partitionBy("day").parquet(output)
 
 
 def write_backfill(spark: SparkSession, rebuilt: DataFrame, output: str, from_second: int, to_second: int,

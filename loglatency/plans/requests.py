@@ -117,8 +117,8 @@ def uri_hosts(messages: DataFrame) -> DataFrame:
 
 
 def _write_timings(timings: DataFrame, errors: DataFrame, output: str, quarantine: str) -> None:
-    timings.write.mode("overwrite").parquet(output)
-    errors.write.mode("overwrite").parquet(quarantine)
+    timings.write.mode("errorifexists").parquet(output)
+    errors.write.mode("errorifexists").parquet(quarantine)
 
 
 def write_message_timings(messages: DataFrame, output: str, quarantine: str) -> None:
@@ -151,7 +151,7 @@ def write_landed_timings(landed: DataFrame, output: str, quarantine: str) -> Non
 
 def write_outcome_quarantine(outcomes: DataFrame, quarantine: str) -> DataFrame:
     """Writes the error rows of an outcome table with their reason; returns the outcomes."""
-    error_rows(outcomes).write.mode("overwrite").parquet(quarantine)
+    error_rows(outcomes).write.mode("errorifexists").parquet(quarantine)
     return outcomes
 
 
@@ -167,7 +167,7 @@ def kafka_message_text_query(spark: SparkSession, root: str) -> DataFrame:
 def shard_payload_text_query(spark: SparkSession, root: str) -> DataFrame:
     """Payload text of each distinct shard record."""
     configure_session(spark)
-    return shard_payload_text(read_table(spark, root, "request_shard_records"))
+    return shard_payload_text(read_table(spark, root, "request_shard_records", spread=False))
 
 
 def request_outcomes_kafka_query(spark: SparkSession, root: str) -> DataFrame:
@@ -179,13 +179,13 @@ def request_outcomes_kafka_query(spark: SparkSession, root: str) -> DataFrame:
 def request_outcomes_shards_query(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every distinct shard record."""
     configure_session(spark)
-    return shard_outcomes(read_table(spark, root, "request_shard_records"))
+    return shard_outcomes(read_table(spark, root, "request_shard_records", spread=False))
 
 
 def request_outcomes_directory_query(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every distinct line of the landed request log files."""
     configure_session(spark)
-    return landed_line_outcomes(read_table(spark, root, "request_log_files"))
+    return landed_line_outcomes(read_table(spark, root, "request_log_files", spread=False))
 
 
 def request_timings_kafka_query(spark: SparkSession, root: str) -> DataFrame:

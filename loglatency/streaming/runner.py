@@ -57,9 +57,11 @@ def start_stream(
 
 
 def prepare_output(spark: SparkSession, output: str, schema: StructType, fmt: str = "parquet") -> None:
-    """Writes an empty ``batch_id=-1`` folder with the output schema, so the
-    output can be read back even before the first batch has data."""
-    spark.createDataFrame([], schema).write.mode("overwrite").format(fmt).save(f"{output}/batch_id=-1")
+    """Writes an empty ``batch_id=-1`` folder with the output schema on the
+    first start, so the output can be read back before any batch has data."""
+    marker = f"{output}/batch_id=-1"
+    if not output_exists(spark, marker):
+        spark.createDataFrame([], schema).write.mode("errorifexists").format(fmt).save(marker)
 
 
 def read_batches(spark: SparkSession, output: str) -> DataFrame:
