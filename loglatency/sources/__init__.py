@@ -1,7 +1,7 @@
 """Readers for the raw inputs, in batch and as streams."""
 
 from loglatency.sources.files import read_log_files, watch_folder
-from loglatency.sources.messages import kafka_stream, message_payloads, shard_payloads
+from loglatency.sources.messages import kafka_stream, message_payloads, shard_payloads, shard_stream
 from loglatency.sources.tables import (
     API_LOG_LINES_SCHEMA,
     LANDED_LINES_SCHEMA,
@@ -21,6 +21,7 @@ __all__ = [
     "read_log_files",
     "read_table",
     "shard_payloads",
+    "shard_stream",
     "stream_table",
     "watch_folder",
 ]

@@ -36,6 +36,45 @@ def kafka_stream(
     return reader.load()
 
 
+# Column names a shard-stream connector commonly uses, mapped to the record
+# schema the jobs read (``request_shard_records``).
+SHARD_CONNECTOR_COLUMNS = {
+    "data": "data",
+    "streamName": "stream_name",
+    "shardId": "shard_id",
+    "partitionKey": "partition_key",
+    "sequenceNumber": "sequence_number",
+    "approximateArrivalTimestamp": "arrival_ts",
+}
+
+
+def shard_stream(
+    spark: SparkSession,
+    fmt: str,
+    options: dict[str, str],
+    columns: dict[str, str] | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """A shard stream read with the connector ``fmt`` the deployment supplies,
+    as rows in the shard record schema.
+
+    ``columns`` maps the connector's column names to ``data, stream_name,
+    shard_id, partition_key, sequence_number, arrival_ts`` (default: the
+    common connector names); ``schema`` is for sources that need one given.
+    Start position (for example the newest record
+    on first start) and checkpointing of shard positions are the connector's
+    options; a restart resumes from the query's checkpoint.
+    """
+    reader = spark.readStream.format(fmt)
+    if schema:
+        reader = reader.schema(schema)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    mapping = columns or SHARD_CONNECTOR_COLUMNS
+    return raw.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
 def message_payloads(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """Messages of ``topic`` (all topics when None) with a non-null payload, as
     ``topic, partition, offset, arrival_ts, text``; the key is dropped."""

@@ -160,3 +160,22 @@ def test_reason_summaries(spark, table_dir):
         parts = r.path.split("/")
         want[(parts[-3], parts[-2], *bf.api_line_outcome(r.value))] += 1
     assert got == dict(want)
+
+
+def test_shard_connector_columns_are_mapped(spark, tmp_path):
+    import datetime as dt
+
+    from loglatency.sources.messages import shard_stream
+    from loglatency.streaming.host_latency import host_latency_from_shards, read_window_rows
+
+    layout = ("data BINARY, streamName STRING, shardId STRING, partitionKey STRING, "
+              "sequenceNumber STRING, approximateArrivalTimestamp TIMESTAMP")
+    # a made-up connector row layout, written as Parquet and read back as a stream
+    rows = [(bytearray(b'{"request-uri":"http://h/","timer-elapsed":"5"}'), "s", "shardId-1", "k", "7",
+             dt.datetime(2014, 4, 28))]
+    spark.createDataFrame(rows, layout).write.parquet(str(tmp_path / "src"))
+    stream = shard_stream(spark, "parquet", {"path": str(tmp_path / "src")}, schema=layout)
+    assert stream.columns == ["data", "stream_name", "shard_id", "partition_key", "sequence_number", "arrival_ts"]
+    host_latency_from_shards(stream, str(tmp_path / "ck"), str(tmp_path / "out"))
+    out = read_window_rows(spark, str(tmp_path / "out"))
+    assert sorted((r.host, r.n_requests, r.avg_elapsed) for r in out.collect()) == [("h", 1, 5)] * 10
