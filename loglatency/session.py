@@ -35,12 +35,15 @@ def shared_work_root(spark: SparkSession) -> str:
 
     Streaming jobs started without an explicit location keep their checkpoint
     and output under this folder.  It comes from ``spark.checkpoint.dir`` (or
-    ``SparkContext.setCheckpointDir``); a machine-local temporary folder is
-    never used, since executors on other machines could not see it.
+    ``SparkContext.setCheckpointDir``), else from the session's default
+    streaming checkpoint location; a machine-local temporary folder is never
+    used, since executors on other machines could not see it.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
