@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglatency.functions.fields import json_float_field, json_string_field, strip_log_prefix
-from loglatency.functions.json import is_json_number_or_null, json_field, json_field_kind, json_object
+from loglatency.functions.json import is_json_number_or_null, json_field_kind, json_object
 from loglatency.operators.errors import ERROR, SKIP, first_match, keep_rows
+from loglatency.operators.records import has_fields
 
 API_KEYS = ("application", "api_name", "duration")
 
@@ -73,10 +74,7 @@ def validate_api_lines(parsed: DataFrame, value_col: str = "value") -> DataFrame
     meaningful for kept lines only."""
     value, obj = F.col(value_col), F.col("obj")
     kinds = {k: json_field_kind(obj, k) for k in API_KEYS}
-    missing = None
-    for key in API_KEYS:
-        cond = json_field(obj, key).isNull()
-        missing = cond if missing is None else (missing | cond)
+    missing = ~has_fields(obj, API_KEYS)
     outcome, reason = first_match([
         (F.length(value) == 0, SKIP, "empty"),
         (F.instr(value, "{") == 0, ERROR, "no_brace"),

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglatency.functions.fields import elapsed_from_text, json_string_field, url_host
-from loglatency.functions.json import json_field, json_field_kind, json_object
+from loglatency.functions.json import json_field_kind, json_object
 from loglatency.operators.errors import ERROR, SKIP, first_match, keep_rows
+from loglatency.operators.records import has_fields
 
 URI_KEY = "request-uri"
 ELAPSED_KEY = "timer-elapsed"
@@ -52,7 +53,7 @@ def validate_requests(parsed: DataFrame, text_col: str = "text") -> DataFrame:
     outcome, reason = first_match([
         (F.col(text_col).isNull(), SKIP, "null_payload"),
         (obj.isNull(), SKIP, "not_object"),
-        (json_field(obj, URI_KEY).isNull() | json_field(obj, ELAPSED_KEY).isNull(), SKIP, "missing_key"),
+        (~has_fields(obj, (URI_KEY, ELAPSED_KEY)), SKIP, "missing_key"),
         (json_field_kind(obj, URI_KEY) != "STRING", ERROR, "uri_type"),
         (json_field_kind(obj, ELAPSED_KEY) != "STRING", ERROR, "elapsed_type"),
         (elapsed.isNull(), ERROR, "elapsed_value"),

@@ -114,3 +114,23 @@ def test_float_text(spark):
     df = spark.createDataFrame([(v,) for v, _ in vals], "v DOUBLE")
     got = [r.t for r in df.select(float_text(F.col("v")).alias("t")).collect()]
     assert got == [t for _, t in vals]
+
+
+def test_record_operators(spark):
+    from loglatency.functions import parse_json_lenient
+    from loglatency.operators import records
+
+    lines = spark.createDataFrame([("",), ("   ",), ('{"a":null,"b":1}',), ('{"b":1}',), ("[1]",)], "value STRING")
+    assert records.drop_empty_lines(lines).count() == 4
+    objs = lines.select(parse_json_lenient(F.col("value")).alias("obj"))
+    assert records.require_fields(objs, ["a", "b"]).count() == 1
+    assert objs.where(F.to_json("obj") == "{}").count() == 3
+    calls = spark.createDataFrame([('{"application":"x","api_name":"y","duration":1.5}',)], "t STRING")
+    row = records.project_api_calls(calls.select(json_object(F.col("t")).alias("obj"))).first()
+    assert (row.application, row.api_name, row.duration) == ("x", "y", 1.5)
+    req = spark.createDataFrame([('{"request-uri":"http://h:1/","timer-elapsed":"-3"}',)], "t STRING")
+    row = records.project_request_timings(req.select(json_object(F.col("t")).alias("obj"))).first()
+    assert (row.host, row.elapsed) == ("h", -3)
+    msgs = spark.createDataFrame([(bytearray(b"k"), bytearray(b"a\xffb"))], "key BINARY, value BINARY").withColumn(
+        "timestamp", F.current_timestamp())
+    assert records.project_message_value(msgs).first().text == "a�b"
