@@ -2,7 +2,8 @@
 
 ``try_parse_json`` stops after the first complete value, so ``{"a":1} x`` and
 ``{"a":1}}`` parse as ``{"a":1}``.  A log record must be exactly one object
-with only JSON white space around it, so :func:`json_object` adds a structural
+with only JSON white space around it, so :func:`json_object` parses the text
+wrapped in an array and, where that is not conclusive, adds a structural
 check: with string literals removed, the brackets of the text must close the
 first ``{`` at its very last non-blank character.  Everything stays inside
 JVM expressions; no Python runs per row.
@@ -25,6 +26,9 @@ JSON_WHITESPACE = " \t\n\r"
 # text (plus the quote of an unterminated string, which is never valid).
 _STRUCTURE_NOISE = r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++'
 
+# A closing brace followed (after JSON white space) by a closing bracket.
+_OBJECT_THEN_CLOSE = r"\}[ \t\n\r]*\]"
+
 
 def _closes_once_at_end(text: Column) -> Column:
     """True when the text's brackets return to depth zero exactly once, at the end."""
@@ -47,11 +51,23 @@ def json_object(text: Column) -> Column:
     White space (space, tab, line feed, carriage return) may surround the
     object.  Invalid or truncated JSON, arrays, scalars, prefixes and any text
     after the object give NULL.
+
+    The text is parsed once, wrapped as ``[text]``: text after the object then
+    breaks the parse or adds a second element, except when it starts with
+    ``]`` (the array closes early and the rest is ignored).  Only texts where
+    a ``}`` is followed, after white space, by ``]`` need the full bracket
+    walk; the others are settled by the wrapped parse alone.
     """
     blank = F.lit(JSON_WHITESPACE)
     inner = F.rtrim(F.ltrim(text, blank), blank)
-    shaped = inner.startswith("{") & inner.endswith("}") & _closes_once_at_end(inner)
-    return F.when(shaped, F.try_parse_json(inner))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), inner, F.lit("]")))
+    single = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
+    may_close_early = (F.instr(inner, "]") > 0) & inner.rlike(_OBJECT_THEN_CLOSE)
+    shaped = (
+        inner.startswith("{") & inner.endswith("}") & single
+        & (~may_close_early | _closes_once_at_end(inner))
+    )
+    return F.when(shaped, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_json_lenient(text: Column) -> Column:
