@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loglatency.functions.fields import json_float_field, json_string_field, strip_log_prefix
 from loglatency.functions.json import is_json_number_or_null, json_field_kind, json_object
-from loglatency.operators.errors import ERROR, SKIP, first_match, keep_rows
+from loglatency.operators.errors import ERROR, SKIP, keep_rows, with_outcome
 from loglatency.operators.records import has_fields
 
 API_KEYS = ("application", "api_name", "duration")
@@ -75,7 +75,7 @@ def validate_api_lines(parsed: DataFrame, value_col: str = "value") -> DataFrame
     value, obj = F.col(value_col), F.col("obj")
     kinds = {k: json_field_kind(obj, k) for k in API_KEYS}
     missing = ~has_fields(obj, API_KEYS)
-    outcome, reason = first_match([
+    decided = with_outcome(parsed, [
         (F.length(value) == 0, SKIP, "empty"),
         (F.instr(value, "{") == 0, ERROR, "no_brace"),
         (obj.isNull(), ERROR, "bad_json"),
@@ -84,10 +84,10 @@ def validate_api_lines(parsed: DataFrame, value_col: str = "value") -> DataFrame
         (kinds["api_name"] != "STRING", ERROR, "api_name_type"),
         (~is_json_number_or_null(kinds["duration"]), ERROR, "duration_type"),
     ])
-    return parsed.select(
-        "*",
-        outcome.alias("outcome"),
-        reason.alias("reason"),
+    return decided.select(
+        *parsed.columns,
+        "outcome",
+        "reason",
         json_string_field(obj, "application").alias("application"),
         json_string_field(obj, "api_name").alias("api_name"),
         json_float_field(obj, "duration").alias("duration"),

@@ -22,16 +22,25 @@ def check_on_error(on_error: str) -> str:
     return on_error
 
 
-def first_match(cases: list[tuple[Column, str, str]]) -> tuple[Column, Column]:
-    """``(outcome, reason)`` columns from ordered ``(condition, outcome, reason)``
-    checks; the first condition that holds decides, otherwise 'keep'."""
-    outcome = reason = None
-    for cond, out, why in cases:
-        if outcome is None:
-            outcome, reason = F.when(cond, F.lit(out)), F.when(cond, F.lit(why))
-        else:
-            outcome, reason = outcome.when(cond, F.lit(out)), reason.when(cond, F.lit(why))
-    return outcome.otherwise(F.lit(KEEP)), reason.otherwise(F.lit(None).cast("string"))
+def with_outcome(df: DataFrame, cases: list[tuple[Column, str, str]]) -> DataFrame:
+    """Adds ``reason`` and ``outcome`` from ordered ``(condition, outcome,
+    reason)`` checks; the first condition that holds decides, and a row no
+    check catches is 'keep' with a NULL reason.
+
+    The reason is computed once, by a generator, so a later filter on the
+    outcome never repeats the checks; the outcome is a lookup of the reason.
+    """
+    reason = None
+    for cond, _, why in cases:
+        reason = F.when(cond, F.lit(why)) if reason is None else reason.when(cond, F.lit(why))
+    skips = sorted({why for _, out, why in cases if out == SKIP})
+    decided = df.select("*", F.explode(F.array(reason)).alias("reason"))
+    outcome = (
+        F.when(F.col("reason").isNull(), F.lit(KEEP))
+        .when(F.col("reason").isin(*skips), F.lit(SKIP))
+        .otherwise(F.lit(ERROR))
+    )
+    return decided.withColumn("outcome", outcome)
 
 
 def keep_rows(validated: DataFrame, on_error: str, describe: Column | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from loglatency.functions.fields import elapsed_from_text, json_string_field, url_host
 from loglatency.functions.json import json_field_kind, json_object
-from loglatency.operators.errors import ERROR, SKIP, first_match, keep_rows
+from loglatency.operators.errors import ERROR, SKIP, keep_rows, with_outcome
 from loglatency.operators.records import has_fields
 
 URI_KEY = "request-uri"
@@ -50,7 +50,7 @@ def validate_requests(parsed: DataFrame, text_col: str = "text") -> DataFrame:
     elapsed_text = json_string_field(obj, ELAPSED_KEY)
     elapsed = elapsed_from_text(elapsed_text)
     host = url_host(uri)
-    outcome, reason = first_match([
+    decided = with_outcome(parsed, [
         (F.col(text_col).isNull(), SKIP, "null_payload"),
         (obj.isNull(), SKIP, "not_object"),
         (~has_fields(obj, (URI_KEY, ELAPSED_KEY)), SKIP, "missing_key"),
@@ -59,8 +59,8 @@ def validate_requests(parsed: DataFrame, text_col: str = "text") -> DataFrame:
         (elapsed.isNull(), ERROR, "elapsed_value"),
         (host.isNull(), ERROR, "url"),
     ])
-    return parsed.select(
-        "*", outcome.alias("outcome"), reason.alias("reason"), host.alias("host"), elapsed.alias("elapsed")
+    return decided.select(
+        *parsed.columns, "outcome", "reason", host.alias("host"), elapsed.alias("elapsed")
     ).drop("obj")
 
 
