@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 # * UTC, so that "the second" and "the day" of a timestamp are UTC ones;
 # * repeated JSON keys are accepted and the last one wins;
 # * adaptive execution re-plans shuffles (partition coalescing, skew splits);
-# * stream state lives in RocksDB (off-heap, incremental checkpoints), so
-#   window and per-record state can grow past executor memory.
+# * stream state lives in RocksDB (off-heap), so window and per-record state
+#   can grow past executor memory, and each micro-batch checkpoints only the
+#   changes to it (changelog checkpointing).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -20,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -283,3 +283,30 @@ def test_closed_windows_written_once_and_open_ones_flushed(spark, table_dir, tmp
     got = _window_map(streams.read_closed_and_open_windows(spark, ck, out))
     batch = requests.kafka_timings(spark.read.parquet(src), topic="edge-timings")
     assert got == _window_map(host_latency.sliding_host_latency(batch, "arrival_ts", 60, 60))
+
+
+def test_batch_replayed_after_a_crash_is_not_counted_twice(spark, table_dir, tmp_path):
+    from loglatency.streaming.runner import prepare_output, start_stream
+
+    src = _split_table(spark, table_dir, "request_shard_records", str(tmp_path / "src"))
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    write = batch_folder_sink(out)
+    crashed = {"done": False}
+
+    def crash_once(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not crashed["done"]:
+            crashed["done"] = True
+            raise RuntimeError("made-up crash after the batch was written, before it was committed")
+
+    def rows():
+        stream = spark.readStream.schema(SHARD_RECORD_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+        return streams.window_stream(requests.shard_timings(stream), "arrival_ts")
+
+    prepare_output(spark, out, rows().schema)
+    with pytest.raises(PySparkException):
+        start_stream(rows(), ck, crash_once)
+    start_stream(rows(), ck, crash_once)
+    got = _window_map(streams.read_window_rows(spark, out))
+    batch = host_latency.sliding_host_latency(requests.shard_timings(spark.read.parquet(src)), "arrival_ts")
+    assert got == _window_map(batch)
