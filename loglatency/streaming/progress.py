@@ -134,6 +134,15 @@ def folder_intake_job(spark: SparkSession, folder: str, checkpoint: str, output:
     return folder_intake(watch_folder(spark, folder), checkpoint, output, trigger)
 
 
+def directory_lines(spark: SparkSession, folder: str, checkpoint: str, output: str) -> DataFrame:
+    """Streams the lines of new files in ``folder`` (``path, modified_at,
+    value``) into batch folders and returns every line taken in."""
+    landed = watch_folder(spark, folder)
+    prepare_output(spark, output, landed.schema)
+    start_stream(landed, checkpoint, batch_folder_sink(output), "append")
+    return read_batches(spark, output).drop("batch_id")
+
+
 # ------------------------------------------------------- entry points over tables
 
 

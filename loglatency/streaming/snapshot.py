@@ -29,11 +29,6 @@ from loglatency.streaming.runner import AVAILABLE_NOW, batch_folder_sink, prepar
 SNAPSHOT_SCHEMA = "as_of BIGINT, host STRING, n_requests BIGINT, avg_elapsed BIGINT"
 STATE_SCHEMA = "seconds ARRAY<BIGINT>, counts ARRAY<BIGINT>, sums ARRAY<DECIMAL(38,0)>, last_emitted BIGINT"
 
-def _trunc_div(total: int, count: int) -> int:
-    q = abs(total) // count
-    return q if total >= 0 else -q
-
-
 def snapshot_state_function(
     clock: Callable[[GroupState], int] | None = None,
     length: int = DEFAULT_WINDOW_SECONDS,
@@ -43,12 +38,18 @@ def snapshot_state_function(
 
     ``clock(state)`` returns the current epoch second; by default the batch's
     processing time.  Input frames carry per-second partial sums: ``second``,
-    ``n`` and ``total`` (see :func:`combine_per_second`).
+    ``n`` and ``total`` (see :func:`per_second_combiner`).
     """
     if clock is None:
         def clock(state: GroupState) -> int:
             return state.getCurrentProcessingTimeMs() // 1000
 
+    # Everything the Python workers run is defined in here, so it travels
+    # with the function itself and executors need not import this package.
+    def trunc_div(total: int, count: int) -> int:
+        q = abs(total) // count
+        return q if total >= 0 else -q
+
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         host = key[0]
         buckets: dict[int, list] = {}
@@ -73,7 +74,7 @@ def snapshot_state_function(
                 if as_of - length < sec <= as_of:
                     n += bn
                     t += bt
-            rows.append((as_of, host, n, _trunc_div(t, n)))
+            rows.append((as_of, host, n, trunc_div(t, n)))
         # Buckets that can no longer fall in a window ending at or after now.
         buckets = {sec: b for sec, b in buckets.items() if sec > now - length}
         if buckets:
@@ -96,21 +97,25 @@ def snapshot_state_function(
 PARTIAL_SCHEMA = "host STRING, second BIGINT, n BIGINT, total DECIMAL(38,0)"
 
 
-def combine_per_second(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: each partition's records summed per (host, second),
-    with exact Python-integer sums, before they are shuffled by host."""
-    for frame in batches:
-        if frame.empty:
-            continue
-        grouped = frame.assign(elapsed=frame["elapsed"].astype(object)).groupby(
-            ["host", "second"], dropna=False, sort=False)["elapsed"]
-        out = grouped.agg(["count", "sum"]).reset_index()
-        yield pd.DataFrame({
-            "host": out["host"],
-            "second": out["second"].astype("int64"),
-            "n": out["count"].astype("int64"),
-            "total": [Decimal(int(v)) for v in out["sum"]],
-        })
+def per_second_combiner() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A ``mapInPandas`` function summing each partition's records per
+    (host, second), with exact Python-integer sums, before the shuffle by host."""
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            if frame.empty:
+                continue
+            grouped = frame.assign(elapsed=frame["elapsed"].astype(object)).groupby(
+                ["host", "second"], dropna=False, sort=False)["elapsed"]
+            out = grouped.agg(["count", "sum"]).reset_index()
+            yield pd.DataFrame({
+                "host": out["host"],
+                "second": out["second"].astype("int64"),
+                "n": out["count"].astype("int64"),
+                "total": [Decimal(int(v)) for v in out["sum"]],
+            })
+
+    return combine
 
 
 def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
@@ -123,7 +128,7 @@ def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
     partials into at most ``length`` buckets per host.
     """
     seconds = timings.select("host", F.unix_seconds(F.col(ts_col)).alias("second"), "elapsed")
-    partials = seconds.mapInPandas(combine_per_second, PARTIAL_SCHEMA)
+    partials = seconds.mapInPandas(per_second_combiner(), PARTIAL_SCHEMA)
     return partials.groupBy("host").applyInPandasWithState(
         snapshot_state_function(clock, length),
         SNAPSHOT_SCHEMA,

@@ -217,7 +217,7 @@ def test_snapshot_state_function_ticks_and_forgets():
     fn = snapshot.snapshot_state_function(clock=lambda state: now["t"])
     state = _FakeState()
     records = pd.DataFrame({"host": ["h"] * 3, "second": [95, 100, 100], "elapsed": [-7, 0, 10]})
-    partials = list(snapshot.combine_per_second(iter([records])))
+    partials = list(snapshot.per_second_combiner()(iter([records])))
     assert partials[0][["second", "n"]].values.tolist() == [[95, 1], [100, 2]]
     out = list(fn(("h",), iter(partials), state))
     assert out[0].values.tolist() == [[100, "h", 3, 1]]
