@@ -61,12 +61,17 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
                  spread: bool = True) -> DataFrame:
     """The table as a stream: its files under ``root`` arrive as new input.
 
-    The schema is fixed up front (a stream never infers it).  A staged table
-    is one file, which a micro-batch would read in a single task; ``spread``
-    deals its rows round-robin over the cores before the per-record parsing.
+    The schema is fixed up front (a stream never infers it).  With
+    ``spread``, a table that splits into fewer scan tasks than the cluster
+    has cores (one small file) has its rows dealt round-robin over the cores
+    in every micro-batch, before the per-record parsing; a large table is
+    read as it splits.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(root)
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+    cores = spark.sparkContext.defaultParallelism
+    if spread and spark.read.parquet(table_path(root, name)).rdd.getNumPartitions() < cores:
+        return stream.repartition(cores)
+    return stream
