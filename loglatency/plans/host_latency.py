@@ -102,8 +102,9 @@ def window_report_lines(windows: DataFrame) -> DataFrame:
 
 
 def write_daily_summary(summary: DataFrame, output: str) -> None:
-    """The daily summary, partitioned by day, in a new output folder."""
-    summary.write.mode("errorifexists").partitionBy("day").parquet(output)
+    """The daily summary, partitioned by day, in a new output folder; rows are
+    rebalanced on the day so each day's files are sized by adaptive execution."""
+    summary.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(output)
 
 
 def write_backfill(spark: SparkSession, rebuilt: DataFrame, output: str, from_second: int, to_second: int,
