@@ -310,3 +310,14 @@ def test_batch_replayed_after_a_crash_is_not_counted_twice(spark, table_dir, tmp
     got = _window_map(streams.read_window_rows(spark, out))
     batch = host_latency.sliding_host_latency(requests.shard_timings(spark.read.parquet(src)), "arrival_ts")
     assert got == _window_map(batch)
+
+
+def test_last_sequence_number_compares_as_integer(spark, tmp_path):
+    t = dt.datetime(2014, 4, 28)
+    # made-up sequence numbers of different lengths, one with leading zeros
+    rows = [(bytearray(b"x"), "s", "shardId-0", "k", seq, t) for seq in ["9", "10", "0011", "10"]]
+    spark.createDataFrame(rows, SHARD_RECORD_SCHEMA).write.parquet(str(tmp_path / "src"))
+    stream = spark.readStream.schema(SHARD_RECORD_SCHEMA).parquet(str(tmp_path / "src"))
+    progress.shard_positions(stream, str(tmp_path / "ck"), str(tmp_path / "out"))
+    row = progress.read_shard_positions(spark, str(tmp_path / "out")).first()
+    assert (row.last_sequence_number, row.n_records, row.n_deliveries) == ("0011", 3, 4)
