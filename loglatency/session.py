@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 # * repeated JSON keys are accepted and the last one wins;
 # * adaptive execution re-plans shuffles (partition coalescing, skew splits);
 # * stream state lives in RocksDB (off-heap), so window and per-record state
-#   can grow past executor memory, and each micro-batch checkpoints only the
-#   changes to it (changelog checkpointing).
+#   can grow past executor memory, each micro-batch checkpoints only the
+#   changes to it (changelog checkpointing), and updates skip the extra read
+#   that keeping a total row count would cost.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -22,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
