@@ -321,3 +321,37 @@ def test_last_sequence_number_compares_as_integer(spark, tmp_path):
     progress.shard_positions(stream, str(tmp_path / "ck"), str(tmp_path / "out"))
     row = progress.read_shard_positions(spark, str(tmp_path / "out")).first()
     assert (row.last_sequence_number, row.n_records, row.n_deliveries) == ("0011", 3, 4)
+
+
+def test_timings_streams_with_quarantine(spark, table_dir, tmp_path):
+    import collections
+
+    from loglatency.streaming import records as record_streams
+
+    stream = stream_table(spark, table_dir, "request_shard_records")
+    out, bad = str(tmp_path / "out"), str(tmp_path / "bad")
+    record_streams.shard_timings_job(stream, str(tmp_path / "ck"), out, bad)
+    raw = spark.read.parquet(f"{table_dir}/request_shard_records.parquet")
+    got = collections.Counter(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect())
+    want = collections.Counter(tuple(r) for r in requests.shard_timings(raw).collect())
+    assert got == want
+    errors = collections.Counter(r.reason for r in spark.read.parquet(bad).collect())
+    expected = collections.Counter(bf.request_outcome(bf.decode(r.data))[1] for r in raw.collect()
+                                   if bf.request_outcome(bf.decode(r.data))[0] == "error")
+    assert errors == expected
+    msgs = stream_table(spark, table_dir, "request_messages")
+    record_streams.message_timings_job(msgs, str(tmp_path / "ck2"), str(tmp_path / "out2"), str(tmp_path / "bad2"))
+    raw = spark.read.parquet(f"{table_dir}/request_messages.parquet")
+    assert spark.read.parquet(str(tmp_path / "out2")).count() == requests.kafka_timings(raw).count()
+
+
+def test_landed_timings_stream(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    t = dt.datetime(2014, 4, 28, 1, 0, tzinfo=dt.timezone.utc)
+    _land(folder, "c1/a.json", [_rec("h1", 10), "INFO x", '{"request-uri":"/rel","timer-elapsed":"1"}'], t)
+    from loglatency.streaming import records as record_streams
+
+    record_streams.landed_timings_job(spark, folder, str(tmp_path / "ck"), str(tmp_path / "out"), str(tmp_path / "bad"))
+    kept = [(r.path, r.host, r.elapsed) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert kept == [("c1/a.json", "h1", 10)]
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["url"]
