@@ -35,13 +35,20 @@ def start_stream(
     output_mode: str = "update",
     trigger: str = AVAILABLE_NOW,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts ``stream`` with a ``foreachBatch`` sink.
 
     ``trigger`` is ``"available_now"`` (read what is there, then stop; the
     call waits for it and re-raises a failure) or a processing-time interval
     such as ``"1 second"`` (runs until stopped; the running query is returned).
+
+    A new stateful query fixes its number of state partitions when it first
+    starts: ``state_partitions``, by default the cluster's core count rather
+    than the session's batch shuffle setting.  A restart keeps the number
+    stored in its checkpoint.
     """
+    spark = stream.sparkSession
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -50,10 +57,19 @@ def start_stream(
     if query_name:
         writer = writer.queryName(query_name)
     if trigger == AVAILABLE_NOW:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=trigger)
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, previous)
+    if trigger == AVAILABLE_NOW:
         query.awaitTermination()
-        return query
-    return writer.trigger(processingTime=trigger).start()
+    return query
 
 
 def prepare_output(spark: SparkSession, output: str, schema: StructType, fmt: str = "parquet") -> None:
