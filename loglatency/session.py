@@ -28,9 +28,17 @@ SESSION_SETTINGS = {
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to ``spark``."""
+    """Apply the runtime settings the jobs depend on to ``spark``.
+
+    Listing many files at once (a folder micro-batch, a wide glob) runs as a
+    Spark job with one task per file by default; it is capped at the
+    cluster's core count so thousands of small files do not become thousands
+    of tiny tasks.
+    """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(spark.sparkContext.defaultParallelism))
     return spark
 
 
