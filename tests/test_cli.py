@@ -37,3 +37,22 @@ def test_backfill_command(spark, tmp_path):
         F.unix_seconds("window_start").alias("w"), "host", "n_requests", "avg_elapsed").collect()
     assert sorted((r.w - s0, r.host, r.n_requests, r.avg_elapsed) for r in rows) == [
         (k, "h", 2, 15) for k in range(-9, 1)]
+
+
+def test_folder_stream_commands(spark, tmp_path):
+    t = dt.datetime(2014, 4, 28, 10, 0, 0, tzinfo=dt.timezone.utc)
+    rec = '{"request-uri":"http://h/x","timer-elapsed":"%d"}'
+    _write(tmp_path / "in/c1/a.json", [rec % 10, rec % 21], t)
+    main(["host-latency-folder", "--folder", str(tmp_path / "in"), "--checkpoint", str(tmp_path / "ck"),
+          "--output", str(tmp_path / "out"), "--trigger", "available_now"])
+    from loglatency.streaming.host_latency import read_window_rows
+
+    rows = read_window_rows(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.n_requests, r.avg_elapsed) for r in rows) == [(2, 15)] * 10
+    _write(tmp_path / "logs/c1/apid/2014-04-28/a.log", ['{"application":"a","api_name":"f","duration":251}'])
+    main(["slow-call-report-stream", "--folder", str(tmp_path / "logs"), "--checkpoint", str(tmp_path / "ck2"),
+          "--output", str(tmp_path / "report"), "--trigger", "available_now"])
+    from loglatency.streaming.slow_calls import read_running_report
+
+    row = read_running_report(spark, str(tmp_path / "report")).first()
+    assert (row.application, row.api_name, row.slow_ratio, row.n_calls) == ("a", "f", 1.0, 1)
