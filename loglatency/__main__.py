@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     k.add_argument("--trigger", default="1 second")
     k.add_argument("--watermark-delay")
     k.add_argument("--on-error", choices=["drop", "fail"], default="drop")
+    k.add_argument("--max-offsets-per-trigger", type=int)
 
     f = sub.add_parser("host-latency-folder")
     f.add_argument("--folder", required=True)
@@ -64,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--trigger", default="1 second")
     f.add_argument("--watermark-delay")
     f.add_argument("--on-error", choices=["drop", "fail"], default="drop")
+    f.add_argument("--max-files-per-trigger", type=int)
 
     b = sub.add_parser("host-latency-backfill")
     b.add_argument("--pattern", required=True)
@@ -94,13 +96,17 @@ def main(argv: list[str] | None = None) -> None:
         from loglatency.sources.messages import kafka_stream
         from loglatency.streaming.host_latency import host_latency_from_messages
 
-        messages = kafka_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets)
+        options = {}
+        if args.max_offsets_per_trigger:
+            options["maxOffsetsPerTrigger"] = str(args.max_offsets_per_trigger)
+        messages = kafka_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets, options)
         host_latency_from_messages(messages, args.checkpoint, args.output, args.topic, args.on_error,
                                    trigger=args.trigger, watermark_delay=args.watermark_delay).awaitTermination()
     elif args.job == "host-latency-folder":
         from loglatency.streaming.host_latency import host_latency_from_folder
 
         host_latency_from_folder(spark, args.folder, args.checkpoint, args.output, args.on_error,
+                                 max_files_per_trigger=args.max_files_per_trigger,
                                  trigger=args.trigger, watermark_delay=args.watermark_delay).awaitTermination()
     elif args.job == "host-latency-backfill":
         from loglatency.plans.host_latency import sliding_host_latency, write_backfill
