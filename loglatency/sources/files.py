@@ -21,14 +21,14 @@ def read_log_files(spark: SparkSession, pattern: str, relative_to: str | None =
     ``s3a://logs/*/apid/2014-04-28/*.log``) as ``path, value``.
 
     Lines are split on line feeds only and keep everything else, so blank lines
-    come through as empty values.  ``path`` is the file's full path, or its
-    path below ``relative_to`` when given.
+    come through as empty values; invalid UTF-8 bytes become U+FFFD.
+    ``path`` is the file's full path, or its path below ``relative_to``.
     """
     lines = spark.read.option("lineSep", "\n").text(pattern)
     path = F.col("_metadata.file_path")
     if relative_to:
         path = _relative(path, relative_to)
-    return lines.select(path.alias("path"), "value")
+    return lines.select(path.alias("path"), F.make_valid_utf8("value").alias("value"))
 
 
 def read_landed_files(spark: SparkSession, pattern: str, relative_to: str | None = None) -> DataFrame:
@@ -39,7 +39,8 @@ def read_landed_files(spark: SparkSession, pattern: str, relative_to: str | None
     if relative_to:
         path = _relative(path, relative_to)
     return lines.select(
-        path.alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"), "value"
+        path.alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.make_valid_utf8("value").alias("value"),
     )
 
 
@@ -53,7 +54,7 @@ def watch_folder(
     file_pattern: str | None = None,
 ) -> DataFrame:
     """New files landing anywhere below ``folder``, as a stream of
-    ``path, modified_at, value`` (one row per line).
+    ``path, modified_at, value`` (one row per line, invalid UTF-8 replaced).
 
     Each file is taken in once; the stream's checkpoint records the files seen,
     so a restart skips them.  ``latest_start`` (a timestamp literal) ignores
@@ -79,7 +80,7 @@ def watch_folder(
     out = lines.select(
         path.alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        "value",
+        F.make_valid_utf8("value").alias("value"),
     )
     if latest_start:
         out = out.where(F.col("modified_at") >= F.to_timestamp(F.lit(latest_start)))

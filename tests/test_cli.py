@@ -56,3 +56,14 @@ def test_folder_stream_commands(spark, tmp_path):
 
     row = read_running_report(spark, str(tmp_path / "report")).first()
     assert (row.application, row.api_name, row.slow_ratio, row.n_calls) == ("a", "f", 1.0, 1)
+
+
+def test_log_files_with_invalid_utf8_are_repaired(spark, tmp_path):
+    from loglatency.sources.files import read_log_files
+
+    path = tmp_path / "logs/c1/apid/2014-04-28/a.log"
+    path.parent.mkdir(parents=True)
+    # made-up bytes: a valid line, then a line with an invalid byte inside a string
+    path.write_bytes(b'{"application":"a","api_name":"f","duration":1}\n{"application":"b\xff","api_name":"f","duration":1}\n')
+    values = [r.value for r in read_log_files(spark, str(tmp_path / "logs/*/*/*/*.log")).collect()]
+    assert values[1] == '{"application":"b�","api_name":"f","duration":1}'
