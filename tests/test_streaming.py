@@ -355,3 +355,20 @@ def test_landed_timings_stream(spark, tmp_path):
     kept = [(r.path, r.host, r.elapsed) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     assert kept == [("c1/a.json", "h1", 10)]
     assert [r.reason for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["url"]
+
+
+def test_directory_progress_matches_its_sql(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    t = dt.datetime(2014, 4, 28, 3, 0, 0, tzinfo=dt.timezone.utc)
+    files = {"c1/a.json": ["x", "", "x"], "c2/b.json": ["y"], "c2/b.copy.json": ["y"]}
+    table = []
+    for k, (rel, lines) in enumerate(files.items()):
+        when = t + dt.timedelta(seconds=k)
+        _land(folder, rel, lines, when)
+        table += [(rel, when, v) for v in lines]
+    spark.createDataFrame(table, "path STRING, modified_at TIMESTAMP, value STRING").write.parquet(
+        str(tmp_path / "request_log_files.parquet"))
+    progress.folder_intake_job(spark, folder, str(tmp_path / "ck"), str(tmp_path / "out"))
+    got = sorted((r.path, _utc(r.modified_at), r.n_lines) for r in progress.read_folder_intake(spark, str(tmp_path / "out")).collect())
+    want = sorted((p, _utc(m), n) for p, m, n in _duckdb_rows(str(tmp_path), progress.DIRECTORY_PROGRESS_SQL, "request_log_files"))
+    assert got == want
