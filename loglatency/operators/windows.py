@@ -26,9 +26,12 @@ def window_starts(second: Column, length: int, slide: int) -> Column:
     """Array of the epoch seconds at which the windows holding ``second`` start."""
     if length <= 0 or slide <= 0:
         raise ValueError("window length and slide must be positive")
+    if slide > length:
+        # the same rule as Spark's streaming window(), so batch and stream accept the same windows
+        raise ValueError("the slide must not exceed the window length")
     last = second - F.pmod(second, F.lit(slide))
     first = last - F.lit(((length - 1) // slide) * slide)
-    # Drop starts whose window ends at or before the second (length not a multiple of slide).
+    # Drop starts whose window ends at or before the second.
     starts = F.sequence(first, last, F.lit(slide).cast("bigint"))
     return F.filter(starts, lambda w: w + length > second)
 

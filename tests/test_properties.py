@@ -76,3 +76,23 @@ def test_generated_records_windows_and_laws(spark):
         F.unix_seconds("window_start").alias("w"), "host", "n_requests", "avg_elapsed").collect()}
     assert got == bf.windows(recs)
     assert sum(n for n, _ in got.values()) == 10 * len(recs)
+
+
+def test_fan_out_matches_spark_window_for_other_lengths_and_slides(spark):
+    rng = random.Random(11)
+    rows = [(rng.randrange(-50, 400), rng.choice(["a", "b"]), rng.randrange(-9, 99)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "second BIGINT, host STRING, elapsed BIGINT")
+    from loglatency.operators.windows import windowed_latency
+
+    import pytest
+
+    with pytest.raises(ValueError):
+        windowed_latency(df, length=10, slide=15)
+    for length, slide in [(10, 1), (15, 10), (60, 60), (7, 3), (1, 1)]:
+        ours = {(r.w, r.host): (r.n_requests, r.avg_elapsed) for r in windowed_latency(df, length=length, slide=slide)
+                .select(F.unix_seconds("window_start").alias("w"), "host", "n_requests", "avg_elapsed").collect()}
+        spark_windows = df.groupBy(F.window(F.timestamp_seconds("second"), f"{length} seconds", f"{slide} seconds"),
+                                   "host").agg(F.count(F.lit(1)).alias("n"), F.sum("elapsed").alias("s"))
+        theirs = {(r.w, r.host): (r.n, bf.trunc_div(r.s, r.n)) for r in spark_windows.select(
+            F.unix_seconds("window.start").alias("w"), "host", "n", "s").collect()}
+        assert ours == theirs, (length, slide)
