@@ -372,3 +372,15 @@ def test_directory_progress_matches_its_sql(spark, tmp_path):
     got = sorted((r.path, _utc(r.modified_at), r.n_lines) for r in progress.read_folder_intake(spark, str(tmp_path / "out")).collect())
     want = sorted((p, _utc(m), n) for p, m, n in _duckdb_rows(str(tmp_path), progress.DIRECTORY_PROGRESS_SQL, "request_log_files"))
     assert got == want
+
+
+def test_watermark_bounds_state_without_losing_records_within_the_delay(spark, table_dir, tmp_path):
+    src = _split_table(spark, table_dir, "request_messages", str(tmp_path / "src"), order="timestamp")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
+    query = streams.host_latency_from_messages(stream, str(tmp_path / "ck"), str(tmp_path / "out"),
+                                               watermark_delay="1 hour")
+    got = _window_map(streams.read_window_rows(spark, str(tmp_path / "out")))
+    timings = requests.kafka_timings(spark.read.parquet(src), topic="edge-timings")
+    assert got == _window_map(host_latency.sliding_host_latency(timings, "arrival_ts"))
+    evicted = [so.get("numRowsRemoved", 0) for p in query.recentProgress for so in p["stateOperators"]]
+    assert sum(evicted) > 0
