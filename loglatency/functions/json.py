@@ -59,15 +59,27 @@ def json_object(text: Column) -> Column:
     walk; the others are settled by the wrapped parse alone.
     """
     blank = F.lit(JSON_WHITESPACE)
-    inner = F.rtrim(F.ltrim(text, blank), blank)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), inner, F.lit("]")))
-    single = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
-    may_close_early = (F.instr(inner, "]") > 0) & inner.rlike(_OBJECT_THEN_CLOSE)
-    shaped = (
-        inner.startswith("{") & inner.endswith("}") & single
-        & (~may_close_early | _closes_once_at_end(inner))
-    )
-    return F.when(shaped, F.variant_get(wrapped, "$[0]", "variant"))
+
+    # Each intermediate value is bound once through a one-element array and
+    # a lambda, so the trimmed text is made once and parsed at most once.
+    def from_inner(inner: Column) -> Column:
+        braced = inner.startswith("{") & inner.endswith("}")
+        wrapped = F.when(braced, F.try_parse_json(F.concat(F.lit("["), inner, F.lit("]"))))
+
+        def from_wrapped(parsed: Column) -> Column:
+            single = parsed.isNotNull() & F.variant_get(parsed, "$[1]", "variant").isNull()
+            may_close_early = (F.instr(inner, "]") > 0) & inner.rlike(_OBJECT_THEN_CLOSE)
+            shaped = single & (~may_close_early | _closes_once_at_end(inner))
+            return F.when(shaped, F.variant_get(parsed, "$[0]", "variant"))
+
+        return _bind(wrapped, from_wrapped)
+
+    return _bind(F.rtrim(F.ltrim(text, blank), blank), from_inner)
+
+
+def _bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def parse_json_lenient(text: Column) -> Column:
