@@ -44,24 +44,29 @@ def parse_request_text(records: DataFrame, text_col: str = "text") -> DataFrame:
 def validate_requests(parsed: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``outcome``, ``reason``, ``host`` and ``elapsed`` to
     :func:`parse_request_text` output; the last two are meaningful for kept
-    records only.  A NULL text is a null payload."""
+    records only.  A NULL text is a null payload.
+
+    The field kinds, the URL host and the elapsed value are computed once,
+    by a generator, and the checks then only read them.
+    """
     obj = F.col("obj")
-    uri = json_string_field(obj, URI_KEY)
-    elapsed_text = json_string_field(obj, ELAPSED_KEY)
-    elapsed = elapsed_from_text(elapsed_text)
-    host = url_host(uri)
-    decided = with_outcome(parsed, [
+    fields = F.struct(
+        json_field_kind(obj, URI_KEY).alias("_uri_kind"),
+        json_field_kind(obj, ELAPSED_KEY).alias("_elapsed_kind"),
+        url_host(json_string_field(obj, URI_KEY)).alias("host"),
+        elapsed_from_text(json_string_field(obj, ELAPSED_KEY)).alias("elapsed"),
+    )
+    typed = parsed.select("*", F.inline(F.array(fields)))
+    decided = with_outcome(typed, [
         (F.col(text_col).isNull(), SKIP, "null_payload"),
         (obj.isNull(), SKIP, "not_object"),
         (~has_fields(obj, (URI_KEY, ELAPSED_KEY)), SKIP, "missing_key"),
-        (json_field_kind(obj, URI_KEY) != "STRING", ERROR, "uri_type"),
-        (json_field_kind(obj, ELAPSED_KEY) != "STRING", ERROR, "elapsed_type"),
-        (elapsed.isNull(), ERROR, "elapsed_value"),
-        (host.isNull(), ERROR, "url"),
+        (F.col("_uri_kind") != "STRING", ERROR, "uri_type"),
+        (F.col("_elapsed_kind") != "STRING", ERROR, "elapsed_type"),
+        (F.col("elapsed").isNull(), ERROR, "elapsed_value"),
+        (F.col("host").isNull(), ERROR, "url"),
     ])
-    return decided.select(
-        *parsed.columns, "outcome", "reason", host.alias("host"), elapsed.alias("elapsed")
-    ).drop("obj")
+    return decided.select(*parsed.columns, "outcome", "reason", "host", "elapsed").drop("obj")
 
 
 def request_timings(records: DataFrame, on_error: str = "drop", text_col: str = "text") -> DataFrame:
