@@ -90,9 +90,9 @@ class Network:
         at = response.argmax(axis=1)[piece, which] * STEP
         read = pieces[piece[:, None], at[:, None] + np.arange(WIDTH)]
         inputs, flow = embedding[read].reshape(len(piece), WIDTH * CHANNELS), back[piece, which]
-        for_filters, for_embedding = np.zeros_like(filters), np.zeros_like(embedding)
-        np.add.at(for_filters.T, which, inputs * flow[:, None])
-        np.add.at(for_embedding, read.ravel(), (filters.T[which] * flow[:, None]).reshape(-1, CHANNELS))
+        for_filters = inputs.T @ (flow[:, None] * (which[:, None] == np.arange(FILTERS)))
+        to_bytes = (filters.T[which] * flow[:, None]).reshape(-1, CHANNELS)
+        for_embedding = np.stack([np.bincount(read.ravel(), to_bytes[:, c], 256) for c in range(CHANNELS)], axis=1)
         return [for_embedding, for_filters, back.sum(axis=0), error @ features, error.sum(keepdims=True)]
 
 
