@@ -74,7 +74,7 @@ def byte_symbols(data: np.ndarray, offsets: np.ndarray):
 
 def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Per document (doc_id, text): its size, the removed spans and the bytes kept."""
-    cut = Windows(length=min_bytes, anchor=min_bytes // 2 + 1, gram=4)
+    cut = Windows(length=min_bytes, anchor=min_bytes // 3)
 
     def keep(batches):
         for batch in batches:

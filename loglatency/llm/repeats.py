@@ -30,28 +30,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loglatency.llm.text import BASE, INVERSE, SubstringHasher, as_signed, text_slices, whole_groups
+from loglatency.llm.text import SubstringHasher, as_signed, text_slices, whole_groups
+from loglatency.session import new_work_dir
 
 # Symbols of one slice: (values for hashing, offsets of each document, stored form).
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # A range of window starts in one document is kept in one number:
 # first << 12 | (anchor - first) << 6 | (last - first).
-RUN_SCHEMA = "doc_id long, anchor long, run long, range long"
+RANGE_BITS, ANCHOR_BITS, LOW = 12, 6, 63
+# Runs are shuffled by the billion, so their fields are packed: 44 bits of the
+# anchor's hash and 40 of the run's, which only has to tell apart the runs of one
+# anchor, leave 44 for the range.
+RUN_SCHEMA = "doc_id long, anchor_run long, run_range long"
 EXCERPT_SCHEMA = "doc_id long, anchor long, range long, excerpt binary"
 RANGE_SCHEMA = "doc_id long, range long"
-RANGE_BITS, ANCHOR_BITS, LOW = 12, 6, 63
 
 
 @dataclass(frozen=True)
 class Windows:
-    """How windows are cut: their length, the anchor's length, and the short
-    grams whose smallest hash places the anchor.  Windows may start up to
-    ``length - anchor`` symbols before their anchor, which must be under 64."""
+    """How windows are cut: their length, and that of the anchor, the stretch
+    of a window with the smallest hash.  They may differ by 63 at most."""
 
     length: int
     anchor: int
-    gram: int
 
     @property
     def spread(self) -> int:
@@ -73,24 +75,12 @@ def find_runs(values: np.ndarray, offsets: np.ndarray, cut: Windows):
     if n < cut.length:
         nothing = np.empty(0, dtype=np.int64)
         return nothing, nothing, nothing.view(np.uint64), nothing.view(np.uint64)
-    bits = np.uint64(n.bit_length())
-    grams = values[:n - cut.gram + 1].copy()
-    for k in range(1, cut.gram):
-        grams *= np.uint64(BASE)
-        grams += values[k:n - cut.gram + 1 + k]
-    grams *= np.uint64(INVERSE)
-    grams >>= bits
-    grams <<= bits
-    grams |= np.arange(len(grams), dtype=np.uint64)
-    smallest = sliding_min(grams, cut.length - cut.gram + 1)
-    smallest &= (np.uint64(1) << bits) - np.uint64(1)
-    # The anchor lies a multiple of the spread before the smallest gram.
-    anchor = smallest.astype(np.int32)
-    ahead = anchor - np.arange(len(anchor), dtype=np.int32)
-    for _ in range((cut.length - cut.gram) // cut.spread):
-        far = ahead >= cut.spread
-        ahead -= far * np.int32(cut.spread)
-        anchor -= far * np.int32(cut.spread)
+    hasher, bits = SubstringHasher(values), np.uint64(n.bit_length())
+    hashes = hasher.windows(cut.anchor)
+    placed = (hashes >> bits) << bits
+    placed |= np.arange(len(placed), dtype=np.uint64)
+    anchor = sliding_min(placed, cut.spread)
+    anchor &= (np.uint64(1) << bits) - np.uint64(1)
     new = np.ones(len(anchor) + 1, dtype=bool)
     np.not_equal(anchor[1:], anchor[:-1], out=new[1:-1])
     # Windows that reach into the next document are runs of their own, dropped here.
@@ -101,9 +91,9 @@ def find_runs(values: np.ndarray, offsets: np.ndarray, cut: Windows):
     doc = np.searchsorted(offsets, first, side="right") - 1
     whole = last + cut.length <= offsets[doc + 1]
     doc, first, last = doc[whole], first[whole], last[whole]
-    hasher, anchor = SubstringHasher(values), anchor[first].astype(np.int64)
+    anchor = anchor[first].astype(np.int64)
     ranges = ((first - offsets[doc]) << RANGE_BITS) | ((anchor - first) << ANCHOR_BITS) | (last - first)
-    return doc, ranges, hasher(anchor, anchor + cut.anchor), hasher(first, last + cut.length)
+    return doc, ranges, hashes[anchor], hasher(first, last + cut.length)
 
 
 def covered_spans(ranges: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,16 +125,19 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
     them and, for each k, whether there is a window starting k symbols before
     the anchor; it returns which of these windows a smaller document has too.
     """
-    text = documents.select("doc_id", "text")
+    text = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 values, bounds, _ = symbols(data, offsets)
                 doc, ranges, anchor, run = find_runs(values, bounds, cut)
+                run >>= np.uint64(24)
+                anchor_run = (anchor >> np.uint64(20) << np.uint64(20)) | (run >> np.uint64(20))
+                run_range = (run << np.uint64(44)) | ranges.astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(doc)), as_signed(anchor), as_signed(run), pa.array(ranges)],
-                    ["doc_id", "anchor", "run", "range"])
+                    [rows.column("doc_id").take(pa.array(doc)), as_signed(anchor_run), as_signed(run_range)],
+                    ["doc_id", "anchor_run", "run_range"])
 
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,19 +167,27 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
             start = (ranges[row] >> RANGE_BITS) + ahead[row] - k
             yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(start << RANGE_BITS)], ["doc_id", "range"])
 
-    runs = text.where("doc_id IS NOT NULL").mapInArrow(cut_runs, RUN_SCHEMA)
+    anchor = F.shiftrightunsigned("anchor_run", 20)
+    runs = text.mapInArrow(cut_runs, RUN_SCHEMA).repartition(anchor).select(
+        "doc_id", anchor.alias("anchor"), "anchor_run", F.shiftrightunsigned("run_range", 44).alias("rest"),
+        F.col("run_range").bitwiseAND((1 << 44) - 1).alias("range"))
     same_anchor = Window.partitionBy("anchor")
-    same_run = Window.partitionBy("anchor", "run").orderBy("doc_id")
-    states = runs.select(
+    same_run = Window.partitionBy("anchor", "anchor_run", "rest").orderBy("doc_id")
+    path = new_work_dir(documents.sparkSession, "repeated-runs")
+    runs.select(
         "doc_id", "anchor", "range",
         (F.first("doc_id").over(same_run) < F.col("doc_id")).alias("whole"),
-        (F.min("run").over(same_anchor) < F.max("run").over(same_anchor)).alias("several"),
-    ).where("whole OR several").repartition("doc_id")
-    asked = states.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "range")).alias("asked"))
+        ((F.min("anchor_run").over(same_anchor) < F.max("anchor_run").over(same_anchor))
+         | (F.min("rest").over(same_anchor) < F.max("rest").over(same_anchor))).alias("several"),
+    ).where("whole OR several").drop("several").write.parquet(path)
+    found = documents.sparkSession.read.parquet(path)
+    asked = found.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "range")).alias("asked"))
     single = (
         text.join(asked, "doc_id").mapInArrow(cut_excerpts, EXCERPT_SCHEMA)
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(compare_excerpts, RANGE_SCHEMA)
     )
-    ranges = states.where("whole").select("doc_id", "range").unionAll(single)
-    return text.join(ranges.groupBy("doc_id").agg(F.collect_list("range").alias("ranges")), "doc_id", "left")
+    ranges = found.where("whole").select("doc_id", "range").unionAll(single)
+    marked = text.join(ranges.groupBy("doc_id").agg(F.collect_list("range").alias("ranges")), "doc_id", "left")
+    without_id = documents.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("array<long>").alias("ranges"))
+    return marked.unionAll(without_id)

@@ -109,13 +109,13 @@ def repeated_in_document(values: np.ndarray, offsets: np.ndarray, length: int) -
 
 def word_symbols(data: np.ndarray, offsets: np.ndarray):
     hashes, _, _, bounds = words(data, offsets)
-    return hashes, bounds, hashes
+    return hashes, bounds, (hashes >> np.uint64(32)).astype(np.uint32)
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document (doc_id, text): its number of words, how many were
     removed, and the words kept, joined by one space."""
-    cut = Windows(length=min_words, anchor=min_words // 2, gram=2)
+    cut = Windows(length=min_words, anchor=min_words * 2 // 5)
 
     def keep(batches):
         for batch in batches:
