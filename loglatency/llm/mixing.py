@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loglatency.llm.text import text_slices, words
 from loglatency.session import new_work_dir
 
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2000
 TRAINING_BYTES = 20_000
 TOLD_WORDS = 400
 STEPS = 40
@@ -35,6 +35,11 @@ TARGETS = {"clean": 0.97, "low": 0.03, "toxic": 0.0}
 MEMBER_SCHEMA = "doc_id long, n_tokens long, membership array<double>"
 
 
+def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes one after another, and each text's offset."""
+    return np.frombuffer(b"".join(texts), dtype=np.uint8), np.append(0, np.cumsum([len(t) for t in texts]))
+
+
 class DomainModel:
     """Softmax regression on telling words and character shares."""
 
@@ -70,20 +75,21 @@ class DomainModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def fit(self, texts: list[bytes], domain: np.ndarray, share: np.ndarray) -> None:
-        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-        offsets = np.append(0, np.cumsum([len(t) for t in texts]))
-        hashes, _, _, bounds = words(data, offsets, fold_case=True)
-        doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        order = np.lexsort((doc, hashes))
-        new = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(doc[order]) != 0))[:len(order)]
-        word, number = np.unique(hashes[order][new], return_inverse=True)
+        parts = [(start, *join_texts(texts[start:start + 100])) for start in range(0, len(texts), 100)]
+        present = []  # each text's distinct words, with its domain
+        for start, data, offsets in parts:
+            hashes, _, _, bounds = words(data, offsets, fold_case=True)
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                own = np.unique(hashes[a:b])
+                present.append((own, np.full(len(own), domain[start + i])))
+        word, number = np.unique(np.concatenate([p[0] for p in present]), return_inverse=True)
         seen = np.zeros((len(word), len(self.domains)))
-        np.add.at(seen, (number, domain[doc[order][new]]), 1)
+        np.add.at(seen, (number, np.concatenate([p[1] for p in present])), 1)
         size = np.bincount(domain, minlength=len(self.domains))
         expected = seen.sum(axis=1, keepdims=True) * size / size.sum()
         told = ((seen - expected) ** 2 / np.maximum(expected, 1e-9)).sum(axis=1)
         self.told = np.sort(word[np.argsort(-told, kind="stable")[:TOLD_WORDS]])
-        _, features = self.features(data, offsets)
+        features = np.concatenate([self.features(data, offsets)[1] for _, data, offsets in parts])
         self.weights = np.zeros((features.shape[1], len(self.domains)))
         target = np.eye(len(self.domains))[domain]
         square = np.full_like(self.weights, 1e-8)
