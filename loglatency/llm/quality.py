@@ -23,19 +23,19 @@ from loglatency.llm.text import text_slices
 
 TRAINING_ROWS = 2000
 TRAINING_BYTES = 20_000
-EPOCHS = 12
+STEPS, BATCH = 1500, 32
 FOLDS = 5
 THRESHOLD = 0.3
 
-CHUNK, WIDTH, STEP = 512, 8, 2
+CHUNK, WIDTH, STRIDE = 512, 8, 2
 CHANNELS, FILTERS = 4, 24
 SCHEMA = "doc_id long, score double"
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping chunks of each text (at least one), and each text's first chunk."""
-    stride = CHUNK - WIDTH + STEP
-    count = np.maximum(-(-(np.diff(offsets) - WIDTH + STEP) // stride), 1)
+    stride = CHUNK - WIDTH + STRIDE
+    count = np.maximum(-(-(np.diff(offsets) - WIDTH + STRIDE) // stride), 1)
     first = np.cumsum(count) - count
     text = np.repeat(np.arange(len(count)), count)
     start = offsets[text] + (np.arange(count.sum()) - first[text]) * stride
@@ -61,7 +61,7 @@ class Network:
         """Each filter's largest response in each chunk, and where it was."""
         embedding, filters, shift = self.parameters[:3]
         embedded = embedding[pieces].reshape(len(pieces), -1)
-        windows = np.lib.stride_tricks.sliding_window_view(embedded, WIDTH * CHANNELS, axis=1)[:, ::STEP * CHANNELS]
+        windows = np.lib.stride_tricks.sliding_window_view(embedded, WIDTH * CHANNELS, axis=1)[:, ::STRIDE * CHANNELS]
         response = np.ascontiguousarray(windows).reshape(-1, WIDTH * CHANNELS) @ filters
         response = response.reshape(len(pieces), -1, FILTERS)
         return np.maximum(response.max(axis=1) + shift, 0), response
@@ -87,7 +87,7 @@ class Network:
         top = pooled == features[text, :FILTERS]
         back = error[text, None] * (weights[:FILTERS] * top + weights[FILTERS:] / count[text, None]) * (pooled > 0)
         piece, which = np.nonzero(back)
-        at = response.argmax(axis=1)[piece, which] * STEP
+        at = response.argmax(axis=1)[piece, which] * STRIDE
         read = pieces[piece[:, None], at[:, None] + np.arange(WIDTH)]
         inputs, flow = embedding[read].reshape(len(piece), WIDTH * CHANNELS), back[piece, which]
         for_filters = inputs.T @ (flow[:, None] * (which[:, None] == np.arange(FILTERS)))
@@ -102,17 +102,15 @@ def fit(texts: list[bytes], label: np.ndarray, share: float, seed: int = 0) -> N
     cut = [chunks(np.frombuffer(t, dtype=np.uint8), np.array([0, len(t)]))[0] for t in texts]
     mean = [np.zeros_like(p) for p in network.parameters]
     square = [np.zeros_like(p) for p in network.parameters]
-    steps = 0
-    for epoch in range(EPOCHS):
-        rate = 0.01 * (1 - epoch / EPOCHS)
-        for batch in np.array_split(rng.permutation(len(texts)), max(len(texts) // 32, 1)):
-            count = np.array([len(cut[i]) for i in batch])
-            found = network.gradients(np.concatenate([cut[i] for i in batch]), np.cumsum(count) - count, label[batch])
-            steps += 1
-            for p, g, m, s in zip(network.parameters, found, mean, square):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                p -= rate * (m / (1 - 0.9 ** steps)) / (np.sqrt(s / (1 - 0.999 ** steps)) + 1e-8)
+    order = np.concatenate([rng.permutation(len(texts)) for _ in range(STEPS * BATCH // len(texts) + 1)])
+    for step in range(STEPS):
+        batch, rate = order[step * BATCH:(step + 1) * BATCH], 0.01 * (1 - step / STEPS)
+        count = np.array([len(cut[i]) for i in batch])
+        found = network.gradients(np.concatenate([cut[i] for i in batch]), np.cumsum(count) - count, label[batch])
+        for p, g, m, s in zip(network.parameters, found, mean, square):
+            m += 0.1 * (g - m)
+            s += 0.001 * (g * g - s)
+            p -= rate * (m / (1 - 0.9 ** (step + 1))) / (np.sqrt(s / (1 - 0.999 ** (step + 1))) + 1e-8)
     seen = label.mean()
     network.parameters[4] += np.log(share / (1 - share)) - np.log(seen / (1 - seen))
     return network
