@@ -109,13 +109,12 @@ def main(argv: list[str] | None = None) -> None:
                                  max_files_per_trigger=args.max_files_per_trigger,
                                  trigger=args.trigger, watermark_delay=args.watermark_delay).awaitTermination()
     elif args.job == "host-latency-backfill":
-        from loglatency.plans.host_latency import sliding_host_latency, write_backfill
+        from loglatency.plans.host_latency import write_backfill
         from loglatency.plans.requests import landed_timings
         from loglatency.sources.files import read_landed_files
 
         timings = landed_timings(read_landed_files(spark, args.pattern))
-        rebuilt = sliding_host_latency(timings, "modified_at", from_second=args.from_second, to_second=args.to_second)
-        write_backfill(spark, rebuilt, args.output, args.from_second, args.to_second)
+        write_backfill(timings, "modified_at", args.output, args.from_second, args.to_second)
 
 
 if __name__ == "__main__":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglatency.functions.json import json_field, json_field_kind
+from loglatency.functions.json import is_json_number_or_null, json_field, json_field_kind
 
 # An absolute URL as the latency job accepts it, applied to the URL with
 # characters up to U+0020 trimmed from both ends: scheme http, https, ftp or
@@ -39,8 +39,8 @@ def json_string_field(obj: Column, key: str) -> Column:
 
 
 def json_float_field(obj: Column, key: str) -> Column:
-    """A JSON number rounded to the nearest 32-bit float; NULL for a JSON null."""
-    return F.try_variant_get(json_field(obj, key), "$", "float")
+    """A JSON number rounded to the nearest 32-bit float; NULL for anything else."""
+    return F.when(is_json_number_or_null(json_field_kind(obj, key)), F.try_variant_get(json_field(obj, key), "$", "float"))
 
 
 def is_integer_text(text: Column) -> Column:

@@ -32,8 +32,9 @@ API_KEYS = ("application", "api_name", "duration")
 
 
 def path_segment(path: Column, from_end: int) -> Column:
-    """The ``from_end``-th last ``/``-separated segment of a path (1 = file name)."""
-    return F.element_at(F.split(path, "/"), -from_end)
+    """The ``from_end``-th last ``/``-separated segment of a path (1 = file name);
+    NULL for a shorter path."""
+    return F.try_element_at(F.split(path, "/"), F.lit(-from_end))
 
 
 def log_path_parts(path: Column) -> list[Column]:

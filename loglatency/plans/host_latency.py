@@ -107,31 +107,42 @@ def write_daily_summary(summary: DataFrame, output: str) -> None:
     summary.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(output)
 
 
-def write_backfill(spark: SparkSession, rebuilt: DataFrame, output: str, from_second: int, to_second: int,
-                   length: int = DEFAULT_WINDOW_SECONDS) -> None:
-    """Replace the window rows of ``[from - length + 1, to)`` in ``output``.
+def write_backfill(timings: DataFrame, ts_col: str, output: str, from_second: int, to_second: int,
+                   length: int = DEFAULT_WINDOW_SECONDS, slide: int = DEFAULT_SLIDE_SECONDS) -> None:
+    """Rebuild the windows that records of seconds ``[from, to)`` fall in.
+
+    Windows at the edges also hold records from outside the range, so
+    ``timings`` must have those of ``length - 1`` more seconds on either side.
+    Only windows starting in ``[from - length + 1, to)`` are replaced; the others
+    stay, and a range without records any more is left without rows.
 
     The table is partitioned by the window's UTC hour; only hours touching the
-    range are rewritten.  Rows of those hours outside the range are read first
-    and checkpointed to the shared checkpoint folder, so the overwrite never
-    reads the files it replaces.
+    range are rewritten.  Their other rows are read first and checkpointed to the
+    shared checkpoint folder, so the overwrite never reads what it replaces.
     """
-    lo, hi = from_second - length + 1, to_second
+    spark = timings.sparkSession
+    low, high = from_second - length + 1, to_second
+    start = F.unix_seconds(F.col("window_start"))
+    inside = (start >= low) & (start < high)
+    rebuilt = sliding_host_latency(timings, ts_col, length, slide, low, to_second + length - 1).where(inside)
     hour = F.date_format(F.col("window_start"), "yyyy-MM-dd-HH").alias("window_hour")
     fresh = rebuilt.select(*HOST_LATENCY_COLUMNS, hour)
     try:
         existing = spark.read.parquet(output)
-    except AnalysisException:
-        existing = None  # no table yet: nothing to keep
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        existing = None
+    emptied = []
     if existing is not None:
-        touched = fresh.select("window_hour").distinct()
-        start = F.unix_seconds(F.col("window_start"))
-        kept = (existing.join(touched, "window_hour", "left_semi")
-                .where((start < lo) | (start >= hi))
-                .select(*HOST_LATENCY_COLUMNS, "window_hour")).checkpoint()
-        fresh = fresh.unionByName(kept)
+        hours = existing.select(*HOST_LATENCY_COLUMNS, hour).where(
+            F.floor(start / 3600).between((low // 3600), (high - 1) // 3600))
+        fresh = fresh.unionByName(hours.where(~inside)).checkpoint()
+        emptied = hours.select("window_hour").distinct().join(fresh, "window_hour", "left_anti").collect()
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_hour").parquet(output))
+    for row in emptied:  # a dynamic overwrite leaves hours alone that it has no rows for
+        fresh.limit(0).drop("window_hour").write.mode("overwrite").parquet(f"{output}/window_hour={row.window_hour}")
 
 
 # ------------------------------------------------------- entry points over tables
@@ -154,5 +165,5 @@ def host_latency_backfill_query(spark: SparkSession, root: str, from_second: int
 def live_host_snapshot_query(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
     """Per host, the last ten seconds up to ``as_of`` (default: the latest second) of the shard stream."""
     configure_session(spark)
-    records = recent_rows(read_table(spark, root, "request_shard_records", spread=False), "arrival_ts", as_of)
+    records = recent_rows(read_table(spark, root, "request_shard_records"), "arrival_ts", as_of)
     return host_latency_columns(latency_sums(shard_timings(records), ["host"]), ["host"])

@@ -36,9 +36,9 @@ from loglatency.streaming.runner import batch_folder_sink, prepare_output, read_
 from loglatency.streaming.snapshot import live_snapshot_job, read_snapshot
 
 
-def _lines(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+def _lines(spark: SparkSession, root: str) -> DataFrame:
     configure_session(spark)
-    return read_table(spark, root, "api_log_lines", spread=spread)
+    return read_table(spark, root, "api_log_lines")
 
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +97,7 @@ def write_batch_report(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_empty_lines_query(spark: SparkSession, root: str) -> DataFrame:
     """API log lines of non-zero length (blank lines stay)."""
-    return drop_empty_lines(_lines(spark, root, spread=False))
+    return drop_empty_lines(_lines(spark, root))
 
 
 def require_fields_query(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +156,7 @@ def mean_elapsed_by_host(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_log_prefix_query(spark: SparkSession, root: str) -> DataFrame:
     """Each API log line with the text from its first ``{`` (NULL without one)."""
-    return _lines(spark, root, spread=False).select("path", "value", strip_log_prefix(F.col("value")).alias("json_text"))
+    return _lines(spark, root).select("path", "value", strip_log_prefix(F.col("value")).alias("json_text"))
 
 
 def parse_json_lenient_query(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +229,7 @@ def trailing_window_snapshot(spark: SparkSession, root: str) -> DataFrame:
     clock held at the latest arrival second: each host seen in the last ten
     seconds with its count and mean."""
     configure_session(spark)
-    records = read_table(spark, root, "request_shard_records", spread=False)
+    records = read_table(spark, root, "request_shard_records")
     work = new_work_dir(spark, "trailing_window_snapshot")
     as_of_table = f"{work}/as_of"
     records.select(F.max(arrival_second(F.col("arrival_ts"))).alias("as_of")).write.parquet(as_of_table)

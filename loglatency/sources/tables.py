@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglatency.sources.files import ANY_AGE
+
 API_LOG_LINES_SCHEMA = "path STRING, value STRING"
 MESSAGE_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -36,42 +38,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Batch read of ``<root>/<name>.parquet``.
-
-    With ``spread``, an input that splits into fewer scan tasks than the
-    cluster has cores (a small table stored as one row group) is spread
-    round-robin over the cores, so the per-line parsing that follows runs in
-    parallel.  A large input already splits into many tasks and is left as
-    it is: no shuffle is added at scale.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    return spread_input(df) if spread else df
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when it has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Batch read of ``<root>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
-                 spread: bool = True) -> DataFrame:
-    """The table as a stream: its files under ``root`` arrive as new input.
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table as a stream: its file, or its part files, arrive as new input.
 
-    The schema is fixed up front (a stream never infers it).  With
-    ``spread``, a table that splits into fewer scan tasks than the cluster
-    has cores (one small file) has its rows dealt round-robin over the cores
-    in every micro-batch, before the per-record parsing; a large table is
-    read as it splits.
+    The schema is fixed up front (a stream never infers it).  The path is given
+    as a pattern that only the table matches: a pattern reads a single file and
+    a folder of part files alike.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(root)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and spark.read.parquet(table_path(root, name)).rdd.getNumPartitions() < cores:
-        return stream.repartition(cores)
-    return stream
+    return reader.parquet(table_path(root, name)[:-1] + "[t]")

@@ -44,9 +44,9 @@ def start_stream(
     such as ``"1 second"`` (runs until stopped; the running query is returned).
 
     A new stateful query fixes its number of state partitions when it first
-    starts: ``state_partitions``, by default the cluster's core count rather
-    than the session's batch shuffle setting.  A restart keeps the number
-    stored in its checkpoint.
+    starts: ``state_partitions``, by default the session's
+    ``spark.sql.shuffle.partitions``.  A restart keeps the number stored in its
+    checkpoint.
     """
     spark = stream.sparkSession
     writer = (
@@ -62,7 +62,7 @@ def start_stream(
         writer = writer.trigger(processingTime=trigger)
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(state_partitions or previous))
     try:
         query = writer.start()
     finally:

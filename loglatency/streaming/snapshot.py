@@ -33,16 +33,18 @@ def snapshot_state_function(
     clock: Callable[[GroupState], int] | None = None,
     length: int = DEFAULT_WINDOW_SECONDS,
     tick_ms: int = 1000,
+    delay: int = 0,
 ) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """The per-host state function.
 
-    ``clock(state)`` returns the current epoch second; by default the batch's
-    processing time.  Input frames carry per-second partial sums: ``second``,
+    ``clock(state)`` returns the latest epoch second that has ended; by default
+    the one before the batch's processing time, less ``delay`` seconds for records
+    that are still on their way.  Input frames carry per-second partial sums: ``second``,
     ``n`` and ``total`` (see :func:`per_second_combiner`).
     """
     if clock is None:
         def clock(state: GroupState) -> int:
-            return state.getCurrentProcessingTimeMs() // 1000
+            return state.getCurrentProcessingTimeMs() // 1000 - 1 - delay
 
     # Everything the Python workers run is defined in here, so it travels
     # with the function itself and executors need not import this package.

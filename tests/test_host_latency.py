@@ -99,19 +99,15 @@ def test_backfill_range_and_overwrite(spark, table_dir, tmp_path):
     part = host_latency.sliding_host_latency(timings, "modified_at", from_second=lo, to_second=hi)
     assert _window_map(part) == bf.windows([x for x in recs if lo <= x[0] < hi])
     out = str(tmp_path / "history")
-    # a history built from a shifted copy, then the range rebuilt from the real records
-    shifted = full.withColumn("n_requests", F.col("n_requests") + 1000)
-    host_latency.write_backfill(spark, shifted, out, 0, 2**40)
-    host_latency.write_backfill(spark, part, out, lo, hi)
-    table = _window_map(spark.read.parquet(out))
-    old = _window_map(shifted)
-    new = _window_map(part)
-    for (w, h), v in table.items():
-        if lo - 9 <= w < hi:
-            assert new[(w, h)] == v
-        else:
-            assert old[(w, h)] == v
-    assert {k for k in old if not (lo - 9 <= k[0] < hi)} | set(new) == set(table)
+    host_latency.write_backfill(timings, "modified_at", out, 0, 2**40)
+    assert _window_map(spark.read.parquet(out)) == _window_map(full)
+    # rebuilding a range from the same records changes nothing, at its edges neither
+    host_latency.write_backfill(timings, "modified_at", out, lo, hi)
+    assert _window_map(spark.read.parquet(out)) == _window_map(full)
+    # once the records of a range are gone, so are the windows only they were in
+    left = timings.where((F.unix_seconds("modified_at") < lo) | (F.unix_seconds("modified_at") >= hi))
+    host_latency.write_backfill(left, "modified_at", out, lo, hi)
+    assert _window_map(spark.read.parquet(out)) == bf.windows([x for x in recs if not lo <= x[0] < hi])
 
 
 def test_sums_beyond_64_bits_stay_exact(spark):

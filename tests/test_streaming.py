@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import brute_force as bf
 from loglatency.plans import host_latency, requests, slow_calls
+from loglatency.sources import files
 from loglatency.sources.tables import MESSAGE_SCHEMA, SHARD_RECORD_SCHEMA, stream_table
 from loglatency.streaming import progress, snapshot
 from loglatency.streaming import host_latency as streams
@@ -277,7 +278,7 @@ def test_closed_windows_written_once_and_open_ones_flushed(spark, table_dir, tmp
     stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(src)
     timings = requests.kafka_timings(stream, topic="edge-timings")
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
-    streams.run_closed_window_job(timings, "arrival_ts", ck, out)
+    streams.run_closed_window_job(timings, "arrival_ts", ck, out, "1 hour")
     emitted = spark.read.parquet(out)
     assert emitted.groupBy("window_start", "host").count().where("count > 1").count() == 0
     got = _window_map(streams.read_closed_and_open_windows(spark, ck, out))
@@ -384,3 +385,44 @@ def test_watermark_bounds_state_without_losing_records_within_the_delay(spark, t
     assert got == _window_map(host_latency.sliding_host_latency(timings, "arrival_ts"))
     evicted = [so.get("numRowsRemoved", 0) for p in query.recentProgress for so in p["stateOperators"]]
     assert sum(evicted) > 0
+
+
+@pytest.mark.parametrize("name", ["request_messages", "request_shard_records"])
+def test_table_streams_read_part_files(spark, table_dir, tmp_path, name):
+    table = spark.read.parquet(f"{table_dir}/{name}.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for root in (table_dir, str(tmp_path)):
+        query = (stream_table(spark, root, name).writeStream.format("memory").queryName("rows_read")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table("rows_read").count() == table.count()
+        spark.catalog.dropTempView("rows_read")
+
+
+def test_minutes_count_records_however_late(spark, tmp_path):
+    record = '{"request-uri":"http://h/","timer-elapsed":"%d"}'
+    times = ["2014-04-28 10:00:05", "2014-04-28 15:00:00", "2014-04-28 10:00:06"]
+    rows = [(None, (record % 10).encode(), "edge-timings", 0, k, dt.datetime.fromisoformat(t), 0) for k, t in enumerate(times)]
+    for row in rows:
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "request_messages.parquet"))
+    messages = stream_table(spark, str(tmp_path), "request_messages", max_files_per_trigger=1)
+    out = str(tmp_path / "windows")
+    streams.host_latency_from_messages(messages, str(tmp_path / "checkpoint"), out, length=60, slide=60)
+    assert sorted(r.n_requests for r in streams.read_window_rows(spark, out).collect()) == [1, 2]
+
+
+def test_folder_watch_takes_old_and_oddly_named_files(spark, tmp_path):
+    folder = tmp_path / "in"
+    (folder / "c 1").mkdir(parents=True)
+    now = dt.datetime.now().timestamp()
+
+    def read(name, age_days):
+        (folder / name).write_text("line")
+        os.utime(folder / name, (now - 86400 * age_days,) * 2)
+        query = (files.watch_folder(spark, str(folder)).writeStream.option("checkpointLocation", str(tmp_path / "ck"))
+                 .trigger(availableNow=True).format("parquet").start(str(tmp_path / "out")))
+        query.awaitTermination()
+        return {r.path for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+
+    assert read("c 1/a%20é+b.json", 0) == {"c 1/a%20é+b.json"}
+    assert read("old.json", 8) == {"c 1/a%20é+b.json", "old.json"}
