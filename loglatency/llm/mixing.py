@@ -87,7 +87,7 @@ class DomainModel:
         np.add.at(seen, (number, np.concatenate([p[1] for p in present])), 1)
         size = np.bincount(domain, minlength=len(self.domains))
         expected = seen.sum(axis=1, keepdims=True) * size / size.sum()
-        told = ((seen - expected) ** 2 / np.maximum(expected, 1e-9)).sum(axis=1)
+        told = ((seen - expected) ** 2 / (expected + 1)).sum(axis=1)  # one more, so that rare words don't count for much
         self.told = np.sort(word[np.argsort(-told, kind="stable")[:TOLD_WORDS]])
         features = np.concatenate([self.features(data, offsets)[1] for _, data, offsets in parts])
         self.weights = np.zeros((features.shape[1], len(self.domains)))
@@ -101,8 +101,9 @@ class DomainModel:
 
 
 def fit_domains(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> DomainModel:
-    """Learns the domains of ``labelled`` (doc_id, domain)."""
-    known = labelled.select("doc_id", "domain").where(F.col("domain").isin(domains))
+    """Learns the domains of those ``documents`` that ``labelled`` (doc_id, domain) has."""
+    known = labelled.select("doc_id", "domain").where(F.col("domain").isin(domains)).join(
+        documents.select("doc_id"), "doc_id", "left_semi")
     counts = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     drawn = None
     for name in domains:
