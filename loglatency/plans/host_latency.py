@@ -78,17 +78,15 @@ def recent_rows(rows: DataFrame, ts_col: str, as_of: int | None = None,
     """Raw rows whose arrival second lies in ``(as_of - length, as_of]``;
     ``as_of`` defaults to the latest arrival second of ``rows``.
 
-    Applied before any parsing, so a snapshot parses ten seconds of records
-    rather than the whole input.  The bound is a one-row aggregate joined back
-    as a broadcast.
+    The latest second is found first, from that column alone.  The bounds then
+    reach the scan, so a snapshot reads ten seconds of records, not the whole input.
     """
     if as_of is None:
-        bound = latest_second(rows, ts_col)
-    else:
-        bound = rows.sparkSession.range(1).select(F.lit(as_of).cast("bigint").alias("as_of"))
-    second = arrival_second(F.col(ts_col))
-    recent = rows.join(F.broadcast(bound), (second <= F.col("as_of")) & (second > F.col("as_of") - F.lit(length)))
-    return recent.drop("as_of")
+        as_of = latest_second(rows, ts_col).first()["as_of"]
+        if as_of is None:
+            return rows.limit(0)
+    ts = F.col(ts_col)
+    return rows.where((ts >= F.timestamp_seconds(F.lit(as_of - length + 1))) & (ts < F.timestamp_seconds(F.lit(as_of + 1))))
 
 
 def window_report_lines(windows: DataFrame) -> DataFrame:
@@ -158,7 +156,13 @@ def host_latency_backfill_query(spark: SparkSession, root: str, from_second: int
                                 to_second: int | None = None) -> DataFrame:
     """Sliding-window history rebuilt in one batch from the landed request files."""
     configure_session(spark)
-    timings = landed_timings(read_table(spark, root, "request_log_files"))
+    landed = read_table(spark, root, "request_log_files")
+    modified = F.col("modified_at")  # bounds on the stored column reach the scan
+    if from_second is not None:
+        landed = landed.where(modified >= F.timestamp_seconds(F.lit(from_second)))
+    if to_second is not None:
+        landed = landed.where(modified < F.timestamp_seconds(F.lit(to_second)))
+    timings = landed_timings(landed)
     return sliding_host_latency(timings, "modified_at", from_second=from_second, to_second=to_second)
 
 

@@ -44,13 +44,10 @@ def shard_payload_text(records: DataFrame) -> DataFrame:
 
 
 def _distinct_records(records: DataFrame) -> DataFrame:
-    """Shard records counted per ``(shard_id, sequence_number)``; deliveries of a
-    record are identical, so any one stands for all."""
-    return records.groupBy("shard_id", "sequence_number").agg(
-        F.any_value("arrival_ts").alias("arrival_ts"),
-        F.any_value("data").alias("data"),
-        F.count(F.lit(1)).alias("n_deliveries"),
-    )
+    """Shard records with their number of deliveries.  Those of one record are
+    identical, so grouping by all columns brings them together without a sort."""
+    return records.groupBy("shard_id", "sequence_number", "arrival_ts", "data").agg(
+        F.count(F.lit(1)).alias("n_deliveries"))
 
 
 # -------------------------------------------------------------------- validation

@@ -135,9 +135,14 @@ def folder_intake_job(spark: SparkSession, folder: str, checkpoint: str, output:
 
 
 def directory_lines(spark: SparkSession, folder: str, checkpoint: str, output: str) -> DataFrame:
-    """Streams the lines of new files in ``folder`` (``path, modified_at,
-    value``) into batch folders and returns every line taken in."""
-    landed = watch_folder(spark, folder)
+    """Streams the lines of new files in ``folder`` and returns every line taken in."""
+    return landed_lines(watch_folder(spark, folder), checkpoint, output)
+
+
+def landed_lines(landed: DataFrame, checkpoint: str, output: str) -> DataFrame:
+    """Streams lines of landed files (``path, modified_at, value``) into batch
+    folders and returns every line taken in."""
+    spark = landed.sparkSession
     prepare_output(spark, output, landed.schema)
     start_stream(landed, checkpoint, batch_folder_sink(output), "append")
     return read_batches(spark, output).drop("batch_id")
@@ -160,3 +165,18 @@ def shard_progress_query(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "shard_progress")
     shard_positions(stream_table(spark, root, "request_shard_records"), f"{work}/checkpoint", f"{work}/positions")
     return read_shard_positions(spark, f"{work}/positions")
+
+
+def directory_progress_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed request file taken in: when it landed and its number of lines."""
+    configure_session(spark)
+    work = new_work_dir(spark, "directory_progress")
+    folder_intake(stream_table(spark, root, "request_log_files"), f"{work}/checkpoint", f"{work}/intake")
+    return read_folder_intake(spark, f"{work}/intake")
+
+
+def landed_lines_query(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the landed request files, as a stream takes them in."""
+    configure_session(spark)
+    work = new_work_dir(spark, "landed_lines")
+    return landed_lines(stream_table(spark, root, "request_log_files"), f"{work}/checkpoint", f"{work}/lines")

@@ -88,10 +88,8 @@ def read_batches(spark: SparkSession, output: str) -> DataFrame:
 def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
     """For each key, the row written by the latest batch (update-mode output)."""
     values = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    )
-    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+    # A batch has one row for each key.  One max_by per column needs no sort.
+    return batches.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def output_exists(spark: SparkSession, path: str) -> bool:

@@ -14,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loglatency.operators.api_lines import api_calls, path_segment
 from loglatency.operators.metrics import DEFAULT_SLOW_THRESHOLD, slow_call_counts, slow_call_report_columns
 from loglatency.plans.slow_calls import DEFAULT_SERVICE, REPORT_KEYS
+from loglatency.session import configure_session, new_work_dir
 from loglatency.sources.files import watch_folder
+from loglatency.sources.tables import stream_table
 from loglatency.streaming.runner import (
     AVAILABLE_NOW,
     batch_folder_sink,
@@ -57,3 +59,11 @@ def running_report_from_folder(spark: SparkSession, folder: str, checkpoint: str
 def read_running_report(spark: SparkSession, output: str) -> DataFrame:
     """``application, api_name, slow_ratio, n_calls`` after the last batch."""
     return slow_call_report_columns(latest_rows(read_batches(spark, output), REPORT_KEYS), REPORT_KEYS)
+
+
+def running_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """The running report after streaming the API log lines to their end."""
+    configure_session(spark)
+    work = new_work_dir(spark, "running_report")
+    running_report_job(stream_table(spark, root, "api_log_lines"), f"{work}/checkpoint", f"{work}/report")
+    return read_running_report(spark, f"{work}/report")
