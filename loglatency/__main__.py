@@ -7,6 +7,7 @@ Jobs:
 * ``api-call-records``        log files -> typed call records + quarantine
 * ``slow-call-report-stream`` watched folder of log files -> running report
 * ``host-latency-kafka``      message topic -> sliding-window host latency
+* ``host-latency-shards``     shard stream -> sliding-window host latency
 * ``host-latency-folder``     watched folder of request logs -> host latency
 * ``host-latency-backfill``   archived request logs -> window history (batch)
 """
@@ -57,6 +58,19 @@ def _parser() -> argparse.ArgumentParser:
     k.add_argument("--watermark-delay")
     k.add_argument("--on-error", choices=["drop", "fail"], default="drop")
     k.add_argument("--max-offsets-per-trigger", type=int)
+    k.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="connector option, such as kafka.group.id")
+    k.add_argument("--text-output", help="folder for the windows as text lines")
+
+    h = sub.add_parser("host-latency-shards")
+    h.add_argument("--format", required=True, help="name of the connector, as spark.readStream.format takes it")
+    h.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="connector option; may be repeated")
+    h.add_argument("--checkpoint", required=True)
+    h.add_argument("--output", required=True)
+    h.add_argument("--text-output", help="folder for the windows as text lines")
+    h.add_argument("--start-at", help="'latest' or a timestamp: ignore what arrived before the first start")
+    h.add_argument("--trigger", default="1 second")
+    h.add_argument("--watermark-delay")
+    h.add_argument("--on-error", choices=["drop", "fail"], default="drop")
 
     f = sub.add_parser("host-latency-folder")
     f.add_argument("--folder", required=True)
@@ -66,6 +80,8 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--watermark-delay")
     f.add_argument("--on-error", choices=["drop", "fail"], default="drop")
     f.add_argument("--max-files-per-trigger", type=int)
+    f.add_argument("--start-at", help="'latest' or a timestamp: ignore files that were there before the first start")
+    f.add_argument("--text-output", help="folder for the windows as text lines")
 
     b = sub.add_parser("host-latency-backfill")
     b.add_argument("--pattern", required=True)
@@ -75,6 +91,10 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _options(pairs: list[str]) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = configure_session(SparkSession.builder.appName(f"loglatency-{args.job}").getOrCreate())
@@ -96,17 +116,26 @@ def main(argv: list[str] | None = None) -> None:
         from loglatency.sources.messages import kafka_stream
         from loglatency.streaming.host_latency import host_latency_from_messages
 
-        options = {}
+        options = _options(args.option)
         if args.max_offsets_per_trigger:
             options["maxOffsetsPerTrigger"] = str(args.max_offsets_per_trigger)
         messages = kafka_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets, options)
         host_latency_from_messages(messages, args.checkpoint, args.output, args.topic, args.on_error,
-                                   trigger=args.trigger, watermark_delay=args.watermark_delay).awaitTermination()
+                                   text_output=args.text_output, trigger=args.trigger, watermark_delay=args.watermark_delay).awaitTermination()
+    elif args.job == "host-latency-shards":
+        from loglatency.sources.messages import shard_stream
+        from loglatency.streaming.host_latency import host_latency_from_shards
+
+        records = shard_stream(spark, args.format, _options(args.option))
+        host_latency_from_shards(records, args.checkpoint, args.output, args.on_error, args.start_at,
+                                 text_output=args.text_output, trigger=args.trigger,
+                                 watermark_delay=args.watermark_delay).awaitTermination()
     elif args.job == "host-latency-folder":
         from loglatency.streaming.host_latency import host_latency_from_folder
 
         host_latency_from_folder(spark, args.folder, args.checkpoint, args.output, args.on_error,
                                  max_files_per_trigger=args.max_files_per_trigger,
+                                 start_at=args.start_at, text_output=args.text_output,
                                  trigger=args.trigger, watermark_delay=args.watermark_delay).awaitTermination()
     elif args.job == "host-latency-backfill":
         from loglatency.plans.host_latency import write_backfill

@@ -67,3 +67,18 @@ def test_log_files_with_invalid_utf8_are_repaired(spark, tmp_path):
     path.write_bytes(b'{"application":"a","api_name":"f","duration":1}\n{"application":"b\xff","api_name":"f","duration":1}\n')
     values = [r.value for r in read_log_files(spark, str(tmp_path / "logs/*/*/*/*.log")).collect()]
     assert values[1] == '{"application":"b�","api_name":"f","duration":1}'
+
+
+def test_shard_stream_command(spark, tmp_path):
+    # A file source stands in for the connector: its columns have the connector's names.
+    spark.sql("""SELECT encode('{"request-uri":"http://h/x","timer-elapsed":"7"}', 'UTF-8') AS data, 's' AS streamName,
+                 'shard-0' AS shardId, 'k' AS partitionKey, '1' AS sequenceNumber,
+                 explode(array(timestamp '2014-04-28 09:00:00', timestamp '2014-04-28 10:00:00')) AS approximateArrivalTimestamp
+              """).write.parquet(str(tmp_path / "in"))
+    spark.conf.set("spark.sql.streaming.schemaInference", "true")
+    main(["host-latency-shards", "--format", "parquet", "--option", f"path={tmp_path}/in", "--checkpoint", str(tmp_path / "ck"),
+          "--output", str(tmp_path / "out"), "--text-output", str(tmp_path / "text"), "--start-at", "2014-04-28T09:30:00",
+          "--trigger", "available_now"])
+    spark.conf.unset("spark.sql.streaming.schemaInference")
+    lines = [r.value for r in spark.read.text(str(tmp_path / "text")).collect()]
+    assert lines == ["h: 1, 7"] * 10
