@@ -11,7 +11,9 @@
    random names.  Among documents with an equal segment, those whose narrow
    sketches differ too much are told apart at once.
 3. Candidates are grouped, their shingles are counted again from the texts and
-   compared exactly, and linked documents become components.
+   compared exactly, and linked documents become components.  Large groups are
+   compared in blocks that share a few documents; only what these don't
+   connect is compared with all the rest.
 
 Sets of under 64 shingles have a segment for each shingle, so no linked pair
 is missed.  Larger ones have a fixed number of segments, over a share of the
@@ -42,7 +44,8 @@ PERCENT = 75
 SEGMENTS = 48
 SAMPLED_FROM = 6  # bands of 2**6 shingles and more have segments; larger ones are sampled down to it
 SKETCH_WORDS = 4
-BLOCK = 2000
+BLOCK = 2000  # texts compared in one task
+SHARED = 16  # texts of a large group that all its blocks hold
 
 SKETCH = pa.struct([("keys", pa.list_(pa.int64())), ("sampled", pa.int32()), ("bits", pa.binary())])
 SET_SCHEMA = ("doc_id long, n_shingles long, content binary, "
@@ -222,28 +225,62 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         segments.repartition("key").sortWithinPartitions("key").mapInArrow(link_segments, "a long, b long"))
     roots = candidates.select(F.col("component").alias("id"), "component").distinct()
     members = candidates.unionAll(roots)
-    links = components(_tasks(text, members).mapInArrow(link_texts, "a long, b long"))
+    links = _link_members(text, members)
     nodes = distinct.select("content", "node").join(links.withColumnRenamed("id", "node"), "node", "left")
     return sets.join(nodes, "content", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
 
 
-def _tasks(text: DataFrame, members: DataFrame) -> DataFrame:
-    """The candidates' texts, dealt into groups to compare.
+def _link_members(text: DataFrame, members: DataFrame) -> DataFrame:
+    """The components of the exact links among ``members`` (id, component) of candidate groups.
 
-    A large group is cut into blocks, and every two blocks are compared in a
-    task of their own, so no task holds more than two blocks.
+    A large group is cut into blocks.  Each is compared within itself and with
+    a few documents that all blocks share, which connects a group of near
+    copies at a cost in proportion to its size.  Documents still outside their
+    group's largest component are then compared with the whole group, block by
+    block, so that no link is missed and no task holds more than two blocks.
     """
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    dealt = members.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("blocks"))).checkpoint()
+    shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit("shared")), F.col("size")) < SHARED)
+    within = dealt.select("id", "component", F.explode(
+        F.when(shared, _numbers("blocks")).otherwise(F.array("block"))).alias("block"))
+    links = components(_compare(text, within.select("id", F.xxhash64("component", "block").alias("task"))))
+
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    placed = large.join(links.select("id", F.col("component").alias("linked")), "id", "left").withColumn(
+        "linked", F.coalesce("linked", "id")).checkpoint()
+    largest = placed.groupBy("component", "linked").count().groupBy("component").agg(
+        F.max(F.struct("count", "linked"))["linked"].alias("largest"))
+    placed = placed.join(largest, "component").checkpoint()
+    outside = placed.where("linked != largest")
+    counts = outside.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts")).checkpoint()
+    if counts.isEmpty():
+        return links
+    parts = outside.join(counts, "component").select(
+        "id", "component", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).alias("part"),
+        F.explode(_numbers("blocks")).alias("block"))
+    wholes = placed.join(counts, "component").select("id", "component", F.explode(_numbers("parts")).alias("part"), "block")
+    across = parts.unionAll(wholes).select("id", F.xxhash64("component", "part", "block").alias("task")).distinct()
+    path = new_work_dir(text.sparkSession, "near-duplicate-links")
+    links.select(F.col("id").alias("a"), F.col("component").alias("b")).write.parquet(path)
+    _compare(text, across).write.mode("append").parquet(path)
+    return components(text.sparkSession.read.parquet(path))
+
+
+def _numbers(count: str):
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def _compare(text: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Links among the texts of each task; ``tasks`` has (id, task)."""
     return (
-        members.join(blocks, "component")
-        .select(F.col("id").alias("node"), "component", own.alias("own"),
-                F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"), "blocks")
-        .where("blocks = 1 OR own != other")
-        .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-        .join(text.withColumnRenamed("doc_id", "node"), "node")
+        tasks.withColumnRenamed("id", "node").join(text.withColumnRenamed("doc_id", "node"), "node")
         .repartition("task").sortWithinPartitions("task")
+        .mapInArrow(link_texts, "a long, b long")
     )
 
 

@@ -12,7 +12,9 @@ in runs:
    What is left is the first copy of each run.  Where one anchor has several
    different runs, these may still share single windows.
 3. Only for those, the run's symbols are fetched and compared exactly, by the
-   method the caller gives.
+   method the caller gives.  An anchor with more than ``CROWD`` runs, such as one
+   in a line that many documents share, is too much for one task: its windows
+   are hashed one by one and the first document of each is found by aggregation.
 4. The covered windows go back to their documents.
 
 Rows without an id take no part in the search and have nothing removed.
@@ -45,6 +47,10 @@ RANGE_BITS, ANCHOR_BITS, LOW = 12, 6, 63
 RUN_SCHEMA = "doc_id long, anchor_run long, run_range long"
 EXCERPT_SCHEMA = "doc_id long, anchor long, range long, excerpt binary"
 RANGE_SCHEMA = "doc_id long, range long"
+WINDOW_SCHEMA = "doc_id long, range long, window long"
+
+# Runs of one anchor that are compared in one task.
+CROWD = 50_000
 
 
 @dataclass(frozen=True)
@@ -155,6 +161,19 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
                      packed.cast(pa.binary())],
                     ["doc_id", "anchor", "range", "excerpt"])
 
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch):
+                values, bounds, _ = symbols(data, offsets)
+                hashes, crowded = SubstringHasher(values).windows(cut.length), rows.column("crowded")
+                ranges, doc = crowded.flatten().to_numpy(), pc.list_parent_indices(crowded).to_numpy()
+                count = (ranges & LOW) + 1
+                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                doc, start = np.repeat(doc, count), np.repeat(ranges >> RANGE_BITS, count) + step
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id").take(pa.array(doc)), pa.array(start << RANGE_BITS), as_signed(hashes[bounds[doc] + start])],
+                    ["doc_id", "range", "window"])
+
     def compare_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = symbols(np.empty(0, dtype=np.uint8), np.zeros(1, dtype=np.int64))[2].dtype
         for group in whole_groups(batches, "anchor"):
@@ -179,15 +198,24 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
         (F.first("doc_id").over(same_run) < F.col("doc_id")).alias("whole"),
         ((F.min("anchor_run").over(same_anchor) < F.max("anchor_run").over(same_anchor))
          | (F.min("rest").over(same_anchor) < F.max("rest").over(same_anchor))).alias("several"),
+        (F.count("*").over(same_anchor) > CROWD).alias("crowd"),
     ).where("whole OR several").drop("several").write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
-    asked = found.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "range")).alias("asked"))
+    asked = found.where("NOT whole AND NOT crowd").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "range")).alias("asked"))
     single = (
         text.join(asked, "doc_id").mapInArrow(cut_excerpts, EXCERPT_SCHEMA)
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(compare_excerpts, RANGE_SCHEMA)
     )
     ranges = found.where("whole").select("doc_id", "range").unionAll(single)
+    crowded = found.where("NOT whole AND crowd")
+    if not crowded.isEmpty():
+        path = new_work_dir(documents.sparkSession, "crowded-windows")
+        text.join(crowded.groupBy("doc_id").agg(F.collect_list("range").alias("crowded")), "doc_id").mapInArrow(
+            hash_windows, WINDOW_SCHEMA).write.parquet(path)
+        windows = documents.sparkSession.read.parquet(path)
+        first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
+        ranges = ranges.unionAll(windows.join(first, "window").where("first < doc_id").select("doc_id", "range"))
     marked = text.join(ranges.groupBy("doc_id").agg(F.collect_list("range").alias("ranges")), "doc_id", "left")
     without_id = documents.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("array<long>").alias("ranges"))
     return marked.unionAll(without_id)

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from loglatency.llm import bpe, byte_repeats, line_dedup, mixing, ngram_join, quality, word_repeats
+from loglatency.llm import bpe, byte_repeats, line_dedup, mixing, ngram_join, quality, repeats, word_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -34,6 +34,13 @@ def documents(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string, run string").selectExpr("*", "1 AS ranges").repartition(3)
 
 
+@pytest.fixture(params=[repeats.CROWD, 1], ids=["compared", "crowded"])
+def crowd(request, monkeypatch):
+    """Runs a test with anchors compared in one task, and with all of them too crowded for that."""
+    monkeypatch.setattr(repeats, "CROWD", request.param)
+
+
+@pytest.mark.usefixtures("crowd")
 def test_repeated_bytes(documents, rows):
     got = {r.doc_id: r for r in byte_repeats.remove_repeated_bytes(documents).collect()}
     assert len(got) == len(rows) and got[None].kept.decode() == rows[-1][1]
@@ -47,6 +54,7 @@ def test_repeated_bytes(documents, rows):
         assert got[doc_id].n_bytes == len(data)
 
 
+@pytest.mark.usefixtures("crowd")
 def test_repeated_passages(documents, rows):
     got = {r.doc_id: r for r in word_repeats.remove_repeated_passages(documents).collect()}
     seen = set()
@@ -61,6 +69,16 @@ def test_repeated_passages(documents, rows):
         assert (got[doc_id].n_words, got[doc_id].n_removed) == (len(found), len(gone))
 
 
+def test_near_duplicates_in_large_groups(spark, monkeypatch):
+    # A chain of texts, each linked with the next only, compared in blocks of a few texts
+    monkeypatch.setattr(ngram_join, "BLOCK", 3)
+    monkeypatch.setattr(ngram_join, "SHARED", 1)
+    words = ["v%d" % i for i in range(400)]
+    rows = [(i, " ".join(words[i * 10:i * 10 + 100])) for i in range(30)] + [(99, " ".join(words[:50] + words[200:250]))]
+    got = ngram_join.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {**dict.fromkeys(range(30), 0), 99: 99}
+
+
 def test_near_duplicates(documents, rows):
     sets, component = {}, {}
     for doc_id, text, _ in rows[:-1]:
