@@ -8,6 +8,7 @@ Jobs:
 * ``slow-call-report-stream`` watched folder of log files -> running report
 * ``host-latency-kafka``      message topic -> sliding-window host latency
 * ``host-latency-shards``     shard stream -> sliding-window host latency
+* ``host-snapshot-shards``    shard stream -> each second, the hosts of the last ten seconds
 * ``host-latency-folder``     watched folder of request logs -> host latency
 * ``host-latency-backfill``   archived request logs -> window history (batch)
 """
@@ -72,6 +73,15 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--watermark-delay")
     h.add_argument("--on-error", choices=["drop", "fail"], default="drop")
 
+    n = sub.add_parser("host-snapshot-shards")
+    n.add_argument("--format", required=True, help="name of the connector, as spark.readStream.format takes it")
+    n.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="connector option; may be repeated")
+    n.add_argument("--checkpoint", required=True)
+    n.add_argument("--output", required=True)
+    n.add_argument("--delay", type=int, default=0, help="seconds to wait for records on their way before a second is reported")
+    n.add_argument("--trigger", default="1 second")
+    n.add_argument("--on-error", choices=["drop", "fail"], default="drop")
+
     f = sub.add_parser("host-latency-folder")
     f.add_argument("--folder", required=True)
     f.add_argument("--checkpoint", required=True)
@@ -130,6 +140,14 @@ def main(argv: list[str] | None = None) -> None:
         host_latency_from_shards(records, args.checkpoint, args.output, args.on_error, args.start_at,
                                  text_output=args.text_output, trigger=args.trigger,
                                  watermark_delay=args.watermark_delay).awaitTermination()
+    elif args.job == "host-snapshot-shards":
+        from loglatency.plans.requests import shard_timings
+        from loglatency.sources.messages import shard_stream
+        from loglatency.streaming.snapshot import live_snapshot_job
+
+        records = shard_stream(spark, args.format, _options(args.option))
+        live_snapshot_job(shard_timings(records, args.on_error), args.checkpoint, args.output,
+                          trigger=args.trigger, delay=args.delay).awaitTermination()
     elif args.job == "host-latency-folder":
         from loglatency.streaming.host_latency import host_latency_from_folder
 

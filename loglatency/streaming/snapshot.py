@@ -121,9 +121,11 @@ def per_second_combiner() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
 
 
 def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
-                    length: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+                    length: int = DEFAULT_WINDOW_SECONDS, delay: int = 0) -> DataFrame:
     """Streaming snapshot rows ``as_of, host, n_requests, avg_elapsed``.
 
+    A second is reported ``delay`` seconds after it has ended.
+
     Records are first summed per (host, second) inside each partition
     (``mapInPandas``), so a hot host sends at most one partial row per second
     and partition through the shuffle; the state function then folds those
@@ -132,7 +134,7 @@ def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
     seconds = timings.select("host", F.unix_seconds(F.col(ts_col)).alias("second"), "elapsed")
     partials = seconds.mapInPandas(per_second_combiner(), PARTIAL_SCHEMA)
     return partials.groupBy("host").applyInPandasWithState(
-        snapshot_state_function(clock, length),
+        snapshot_state_function(clock, length, delay=delay),
         SNAPSHOT_SCHEMA,
         STATE_SCHEMA,
         "append",
@@ -141,7 +143,7 @@ def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
 
 
 def live_snapshot_job(timings: DataFrame, checkpoint: str, output: str, ts_col: str = "arrival_ts",
-                      clock=None, trigger: str = "1 second") -> StreamingQuery:
+                      clock=None, trigger: str = "1 second", delay: int = 0) -> StreamingQuery:
     """Runs the live snapshot, writing each tick's rows to ``<output>/batch_id=N``.
 
     With a processing-time ``trigger`` Spark runs a micro-batch every tick even
@@ -150,7 +152,7 @@ def live_snapshot_job(timings: DataFrame, checkpoint: str, output: str, ts_col:
     batches are turned off, or pending timeouts would keep it running.
     """
     spark = timings.sparkSession
-    rows = snapshot_stream(timings, ts_col, clock)
+    rows = snapshot_stream(timings, ts_col, clock, delay=delay)
     prepare_output(spark, output, rows.schema)
     if trigger != AVAILABLE_NOW:
         return start_stream(rows, checkpoint, batch_folder_sink(output), "append", trigger)

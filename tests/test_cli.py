@@ -82,3 +82,19 @@ def test_shard_stream_command(spark, tmp_path):
     spark.conf.unset("spark.sql.streaming.schemaInference")
     lines = [r.value for r in spark.read.text(str(tmp_path / "text")).collect()]
     assert lines == ["h: 1, 7"] * 10
+
+
+def test_shard_snapshot_command(spark, tmp_path):
+    # One record for each second from now on, so that some are in the window whenever the stream starts.
+    spark.sql("""SELECT encode('{"request-uri":"http://h/x","timer-elapsed":"7"}', 'UTF-8') AS data, 's' AS streamName,
+                 'shard-0' AS shardId, 'k' AS partitionKey, '1' AS sequenceNumber,
+                 explode(sequence(now() - interval 5 seconds, now() + interval 5 minutes, interval 1 second)) AS approximateArrivalTimestamp
+              """).write.parquet(str(tmp_path / "in"))
+    spark.conf.set("spark.sql.streaming.schemaInference", "true")
+    main(["host-snapshot-shards", "--format", "parquet", "--option", f"path={tmp_path}/in", "--checkpoint", str(tmp_path / "ck"),
+          "--output", str(tmp_path / "out"), "--delay", "2", "--trigger", "available_now"])
+    spark.conf.unset("spark.sql.streaming.schemaInference")
+    from loglatency.streaming.snapshot import read_snapshot
+
+    row, = read_snapshot(spark, str(tmp_path / "out")).collect()
+    assert (row.host, row.avg_elapsed) == ("h", 7) and 1 <= row.n_requests <= 10
