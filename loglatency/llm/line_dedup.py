@@ -6,16 +6,18 @@ Winnowing over line hashes, with DataFrame functions only:
    in a row, the smaller is selected as a fingerprint, so any run of three
    lines has one, and the same run has the same one everywhere.
 2. Each fingerprint is joined with the place where it first occurs.
-3. The match is extended by the line before and the line after, where these
-   agree too; the next fingerprint carries it on from there.
+3. The match is extended by the line before and by the line after.  Each of
+   these runs of three lines has a first place of its own, since a common pair
+   may first occur in other surroundings.  The next fingerprint carries the
+   match on from there.
 4. Every later copy is deleted; the first one stays.
 
-A run of three lines or more that stood earlier thus goes, save for a line at
-its edge if the fingerprint first occurred in other surroundings.  Lines are
-compared without the spaces around them; empty lines don't count, and are
+A run of three lines or more that stood earlier thus goes as a whole.  Lines
+are compared without the spaces around them; empty lines don't count, and are
 dropped where a document loses others.  First means the smaller doc_id, then
 the earlier line.  A null text has no lines.  Rows without an id are left as
-they are; rows that repeat an id are handled as one document's copies.
+they are.  Rows that repeat both id and text are handled alike; other texts of
+one id are documents of their own.
 """
 
 from __future__ import annotations
@@ -28,18 +30,20 @@ def _lines(text: str):
     return F.filter(F.split(text, "\n", -1), lambda line: F.trim(line) != "")
 
 
-def _fingerprints(documents: DataFrame) -> DataFrame:
-    """The selected pairs of lines: doc_id, line number, hash, and the hashes
-    of the lines before and after the pair."""
+def _runs(documents: DataFrame) -> DataFrame:
+    """The selected pairs of lines, each alone, with the line before and with
+    the line after: doc_id, version (of the text), hash of the run, and the
+    first and last line that go if it stood earlier."""
     at = F.col("at")
     hashes = documents.where("doc_id IS NOT NULL").select(
-        "doc_id", F.transform(_lines("text"), lambda line: F.xxhash64(F.trim(line))).alias("lines"))
+        "doc_id", F.xxhash64("text").alias("version"),
+        F.transform(_lines("text"), lambda line: F.xxhash64(F.trim(line))).alias("lines"))
     pairs = hashes.where(F.size("lines") > 1).select(
-        "doc_id", "lines",
+        "doc_id", "version", "lines",
         F.transform(F.sequence(F.lit(1), F.size("lines") - 1),
                     lambda i: F.xxhash64(F.element_at("lines", i), F.element_at("lines", i + 1))).alias("pairs"))
     placed = pairs.select(
-        "doc_id", F.posexplode(F.arrays_zip(
+        "doc_id", "version", F.posexplode(F.arrays_zip(
             F.col("pairs").alias("pair"),
             F.concat(F.array(F.lit(None).cast("long")), F.col("pairs")).alias("pair_before"),
             F.slice("pairs", F.lit(2), F.size("pairs")).alias("pair_after"),
@@ -48,24 +52,28 @@ def _fingerprints(documents: DataFrame) -> DataFrame:
     near = F.col("near")
     selected = (near["pair"] < near["pair_after"]) | (near["pair"] <= near["pair_before"]) | (
         near["pair_before"].isNull() & near["pair_after"].isNull())
-    return placed.where(near["pair"].isNotNull() & selected).select(
-        "doc_id", at, near["pair"].alias("pair"), near["line_before"].alias("line_before"), near["line_after"].alias("line_after"))
+
+    def run(hashed, start, end):
+        return F.struct(hashed.alias("run"), start.alias("start"), end.alias("end"))
+
+    before = F.when(near["line_before"].isNotNull(), F.xxhash64(near["line_before"], near["pair"], F.lit("before")))
+    after = F.when(near["line_after"].isNotNull(), F.xxhash64(near["pair"], near["line_after"], F.lit("after")))
+    return placed.where(near["pair"].isNotNull() & selected).select("doc_id", "version", F.inline(F.array(
+        run(near["pair"], at, at + 1), run(before, at - 1, at - 1), run(after, at + 2, at + 2)))).where("run IS NOT NULL")
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text and any other columns) with later copies of
     repeated runs deleted from ``text``; ``n_lines`` and ``n_removed`` are added."""
-    found = _fingerprints(documents)
-    first = found.groupBy("pair").agg(
-        F.min(F.struct("doc_id", "at", "line_before", "line_after")).alias("first"), F.count("*").alias("places"),
-    ).where("places > 1").drop("places")
-    again = found.join(first, "pair").where(F.struct("doc_id", "at") > F.struct("first.doc_id", "first.at"))
-    start = F.col("at") - F.coalesce((F.col("line_before") == F.col("first.line_before")).cast("int"), F.lit(0))
-    end = F.col("at") + 1 + F.coalesce((F.col("line_after") == F.col("first.line_after")).cast("int"), F.lit(0))
-    removed = again.select("doc_id", F.explode(F.sequence(start, end)).alias("line")).groupBy("doc_id").agg(
-        F.collect_set("line").alias("gone"))
+    found = _runs(documents)
+    place = F.struct("doc_id", "version", "start")
+    first = found.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
+    again = found.join(first, "run").where(place > F.col("first"))
+    removed = again.select("doc_id", "version", F.explode(F.sequence("start", "end")).alias("line")).groupBy(
+        "doc_id", "version").agg(F.collect_set("line").alias("gone"))
     own = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    marked = documents.select(own.alias("own"), F.col("doc_id")).join(removed, "doc_id", "left").select(
+    marked = documents.select(own.alias("own"), F.col("doc_id"), F.xxhash64("text").alias("version")).join(
+        removed, ["doc_id", "version"], "left").select(
         "own", "gone", _lines("own.text").alias("lines"))
     count = F.coalesce(F.size("lines"), F.lit(0))
     left = F.array_except(F.sequence(F.lit(0), count - 1), F.col("gone"))

@@ -119,6 +119,20 @@ def test_repeated_lines(spark):
     assert (got[2].n_lines, got[2].n_removed, got[2].lines) == (5, 3, "k")
 
 
+def test_repeated_lines_whose_pairs_first_stood_elsewhere(spark):
+    # Whichever pair of the run is its fingerprint, that pair alone stood earlier in other surroundings
+    pairs = [(1, "q\na\nb\nr"), (2, "s\nb\nc\nt"), (3, "u\nc\nd\nv")]
+    rows = [*pairs, (4, "a\nb\nc\nd"), (5, "x\na\nb\nc\nd\ny")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[5] == "x\ny" and {i: got[i] for i, _ in pairs} == dict(pairs)
+
+
+def test_repeated_lines_of_texts_that_share_an_id(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "k\nl\nm\nn"), (2, "k\nl\nm\nn")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, "a\nb\nc"), (2, "d"), (2, "k\nl\nm\nn"), (2, "k\nl\nm\nn")]
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     assert byte_repeats.remove_repeated_bytes(none).count() == 0
