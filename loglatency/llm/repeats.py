@@ -41,10 +41,8 @@ Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]
 # A range of window starts in one document is kept in one number:
 # first << 12 | (anchor - first) << 6 | (last - first).
 RANGE_BITS, ANCHOR_BITS, LOW = 12, 6, 63
-# Runs are shuffled by the billion, so their fields are packed: 44 bits of the
-# anchor's hash and 40 of the run's, which only has to tell apart the runs of one
-# anchor, leave 44 for the range.
-RUN_SCHEMA = "doc_id long, anchor_run long, run_range long"
+# Equal runs are found by their hashes alone, so these are kept in full.
+RUN_SCHEMA = "doc_id long, anchor long, run long, range long"
 EXCERPT_SCHEMA = "doc_id long, anchor long, range long, excerpt binary"
 RANGE_SCHEMA = "doc_id long, range long"
 WINDOW_SCHEMA = "doc_id long, range long, window long"
@@ -138,12 +136,9 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
             for rows, data, offsets in text_slices(batch):
                 values, bounds, _ = symbols(data, offsets)
                 doc, ranges, anchor, run = find_runs(values, bounds, cut)
-                run >>= np.uint64(24)
-                anchor_run = (anchor >> np.uint64(20) << np.uint64(20)) | (run >> np.uint64(20))
-                run_range = (run << np.uint64(44)) | ranges.astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(doc)), as_signed(anchor_run), as_signed(run_range)],
-                    ["doc_id", "anchor_run", "run_range"])
+                    [rows.column("doc_id").take(pa.array(doc)), as_signed(anchor), as_signed(run), pa.array(ranges)],
+                    ["doc_id", "anchor", "run", "range"])
 
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,18 +181,14 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
             start = (ranges[row] >> RANGE_BITS) + ahead[row] - k
             yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(start << RANGE_BITS)], ["doc_id", "range"])
 
-    anchor = F.shiftrightunsigned("anchor_run", 20)
-    runs = text.mapInArrow(cut_runs, RUN_SCHEMA).repartition(anchor).select(
-        "doc_id", anchor.alias("anchor"), "anchor_run", F.shiftrightunsigned("run_range", 44).alias("rest"),
-        F.col("run_range").bitwiseAND((1 << 44) - 1).alias("range"))
+    runs = text.mapInArrow(cut_runs, RUN_SCHEMA).repartition("anchor")
     same_anchor = Window.partitionBy("anchor")
-    same_run = Window.partitionBy("anchor", "anchor_run", "rest").orderBy("doc_id")
+    same_run = Window.partitionBy("anchor", "run").orderBy("doc_id")
     path = new_work_dir(documents.sparkSession, "repeated-runs")
     runs.select(
         "doc_id", "anchor", "range",
         (F.first("doc_id").over(same_run) < F.col("doc_id")).alias("whole"),
-        ((F.min("anchor_run").over(same_anchor) < F.max("anchor_run").over(same_anchor))
-         | (F.min("rest").over(same_anchor) < F.max("rest").over(same_anchor))).alias("several"),
+        (F.min("run").over(same_anchor) < F.max("run").over(same_anchor)).alias("several"),
         (F.count("*").over(same_anchor) > CROWD).alias("crowd"),
     ).where("whole OR several").drop("several").write.parquet(path)
     found = documents.sparkSession.read.parquet(path)

@@ -69,6 +69,22 @@ def test_repeated_passages(documents, rows):
         assert (got[doc_id].n_words, got[doc_id].n_removed) == (len(found), len(gone))
 
 
+@pytest.mark.usefixtures("crowd")
+def test_different_bytes_with_similar_hashes(spark):
+    # Made-up texts of one window each, whose hashes agree in their upper 40 bits
+    texts = ["the quick brown fox jumps over the lazy d " + end for end in ("03526302", "00373303")]
+    got = byte_repeats.remove_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept.decode() for r in got} == dict(enumerate(texts))
+
+
+@pytest.mark.usefixtures("crowd")
+def test_different_words_with_similar_hashes(spark):
+    # Made-up words whose hashes agree in their upper 32 bits
+    texts = [" ".join([*("v%d" % i for i in range(19)), end]) for end in ("n386280", "n389139")]
+    got = word_repeats.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in got} == dict(enumerate(texts))
+
+
 def test_near_duplicates_in_large_groups(spark, monkeypatch):
     # A chain of texts, each linked with the next only, compared in blocks of a few texts
     monkeypatch.setattr(ngram_join, "BLOCK", 3)
