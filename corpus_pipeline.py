@@ -35,22 +35,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    first = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat both id and text are one document; other texts of one id
+    are documents of their own.  Documents without an id are compared like all
+    others, and are kept only where no document with an id is in their group.
+    """
+    document = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_components(docs.select(document.alias("doc_id"), "text")).withColumnRenamed("doc_id", "document")
+    ids = docs.select("doc_id", document.alias("document")).distinct()
+    rank = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "document")
+    first = groups.join(ids, "document").groupBy("component_id").agg(F.min(rank)["document"].alias("document"))
+    return docs.withColumn("document", document).join(first, "document", "left_semi").dropDuplicates(["document"]).select(*docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Brings the domains towards their target shares of tokens.
 
     A document whose rate is below one half is kept with its rate as the
-    chance; others are used as often as their rate, rounded.
+    chance; others are used as often as their rate, rounded.  Every row has a
+    rate of its own, whether its id is null, repeated or neither.
     """
-    mixed = mix(docs, label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet")), TARGETS)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
-    uses = mixed.select("doc_id", F.when(F.col("rate") >= 0.5, F.round("rate").cast("int"))
-                        .otherwise((chance < F.col("rate")).cast("int")).alias("uses")).where("uses > 0")
-    return docs.join(uses, "doc_id").withColumn("use", F.explode(F.sequence(F.lit(1), "uses"))).select(*docs.columns)
+    mixed = mix(docs, label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet")), TARGETS, carried=tuple(docs.columns))
+    drawn_by = F.coalesce("doc_id", F.xxhash64("text"))
+    chance = F.pmod(F.xxhash64(drawn_by, F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
+    uses = F.when(F.col("rate") >= 0.5, F.round("rate").cast("int")).otherwise((chance < F.col("rate")).cast("int"))
+    return mixed.withColumn("uses", uses).where("uses > 0").withColumn(
+        "use", F.explode(F.sequence(F.lit(1), "uses"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from loglatency.llm.text import text_slices, words
 from loglatency.session import new_work_dir
@@ -32,7 +33,7 @@ STEPS = 40
 PULL = 1e-3
 HIGHEST_RATE = 4.0
 TARGETS = {"clean": 0.97, "low": 0.03, "toxic": 0.0}
-MEMBER_SCHEMA = "doc_id long, n_tokens long, membership array<double>"
+MEMBER_FIELDS = [StructField("n_tokens", LongType()), StructField("membership", ArrayType(DoubleType()))]
 
 
 def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +131,10 @@ def rates(membership: np.ndarray, slopes: list[np.ndarray]) -> tuple[np.ndarray,
     return rate, ahead
 
 
-def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """Per document (doc_id, text): ``n_tokens`` (words), ``membership`` (a
-    probability for each domain of ``targets``, in its order) and ``rate``.
+def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per document (doc_id, text): its ``carried`` columns, ``n_tokens``
+    (words), ``membership`` (a probability for each domain of ``targets``, in
+    its order) and ``rate``.
 
     Targets are shares of tokens.  They are scaled so that the domain with the
     largest target is used once over.  A domain without documents is missed by
@@ -144,17 +146,19 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) ->
     """
     spark, names = documents.sparkSession, list(targets)
     model = fit_domains(documents, labelled, names)
+    member_schema = StructType([*documents.select(*carried).schema.fields, *MEMBER_FIELDS])
 
     def belong(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 count, features = model.features(data, offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(count), pa.array(list(model.membership(features)), pa.list_(pa.float64()))],
-                    ["doc_id", "n_tokens", "membership"])
+                    [*(rows.column(c) for c in carried), pa.array(count),
+                     pa.array(list(model.membership(features)), pa.list_(pa.float64()))],
+                    [*carried, "n_tokens", "membership"])
 
     path = new_work_dir(spark, "memberships")
-    documents.select("doc_id", "text").mapInArrow(belong, MEMBER_SCHEMA).write.parquet(path)
+    documents.select(*dict.fromkeys([*carried, "text"])).mapInArrow(belong, member_schema).write.parquet(path)
     members = spark.read.parquet(path)
 
     def totals(slopes: list[np.ndarray]) -> np.ndarray:
@@ -165,7 +169,7 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) ->
                 total += (rates(membership, slopes)[1] * batch.column("n_tokens").to_numpy()) @ membership
             yield pa.RecordBatch.from_pydict({"domain": pa.array(range(len(names)), pa.int32()), "tokens": total})
 
-        sums = members.mapInArrow(add, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens"))
+        sums = members.select("n_tokens", "membership").mapInArrow(add, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens"))
         found = {r["domain"]: r["tokens"] for r in sums.collect()}
         return np.array([found.get(i, 0.0) for i in range(len(names))])
 
@@ -186,7 +190,7 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) ->
             membership = batch.column("membership").flatten().to_numpy().reshape(-1, len(names))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates(membership, slopes)[0])], [*batch.schema.names, "rate"])
 
-    return members.mapInArrow(rate, MEMBER_SCHEMA + ", rate double")
+    return members.mapInArrow(rate, StructType([*member_schema.fields, StructField("rate", DoubleType())]))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
