@@ -85,13 +85,14 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False):
-    """The words ``[^\\x20\\x09-\\x0D]+`` of the texts in ``data``.
+def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, between: np.ndarray = SPACE):
+    """The words of the texts in ``data``: what stands between the bytes that
+    ``between`` marks, by default ``[^\\x20\\x09-\\x0D]+``.
 
     Returns each word's hash, its start and end in ``data``, and the offsets of
     each text's words.  With ``fold_case``, A-Z count as a-z.
     """
-    inside = ~SPACE[data]
+    inside = ~between[data]
     filled = offsets[:-1][offsets[1:] > offsets[:-1]]
     ends_at = offsets[1:][offsets[1:] > offsets[:-1]] - 1
     first = inside.copy()
