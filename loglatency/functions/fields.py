@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglatency.functions.json import is_json_number_or_null, json_field, json_field_kind
+from loglatency.functions.json import is_json_number_or_null, json_field, json_field_kind, json_string_value, number_text
 
 # An absolute URL as the latency job accepts it, applied to the URL with
 # characters up to U+0020 trimmed from both ends: scheme http, https, ftp or
@@ -35,12 +35,24 @@ def decode_utf8(payload: Column) -> Column:
 
 def json_string_field(obj: Column, key: str) -> Column:
     """The field's text when it is a JSON string, else NULL."""
-    return F.when(json_field_kind(obj, key) == "STRING", F.variant_get(json_field(obj, key), "$", "string"))
-
-
-def json_float_field(obj: Column, key: str) -> Column:
-    """A JSON number rounded to the nearest 32-bit float; NULL for anything else."""
-    return F.when(is_json_number_or_null(json_field_kind(obj, key)), F.try_variant_get(json_field(obj, key), "$", "float"))
+    return F.when(json_field_kind(obj, key) == "STRING", json_string_value(obj, key))
+
+
+def json_float_field(obj: Column, key: str, text: Column | None = None) -> Column:
+    """A JSON number rounded to the nearest 32-bit float; NULL for anything else.
+
+    Numbers in exponent form are held as doubles, so rounding those again could
+    go the wrong way where the double lies exactly between two floats.  Only
+    then is the number read once more from ``text``, the object's own text.
+    """
+    found = F.try_variant_get(json_field(obj, key), "$", "float")
+    if text is not None:
+        wide = F.try_variant_get(json_field(obj, key), "$", "double")
+        beyond = 2 * wide - found  # as far from the double as the float is, on its other side
+        between = (wide != found) & (beyond.cast("float") == beyond)
+        is_double = json_field_kind(obj, key) == "DOUBLE"
+        found = F.when(is_double & between, number_text(text, key).cast("float")).otherwise(found)
+    return F.when(is_json_number_or_null(json_field_kind(obj, key)), found)
 
 
 def is_integer_text(text: Column) -> Column:

@@ -26,6 +26,9 @@ JSON_WHITESPACE = " \t\n\r"
 # text (plus the quote of an unterminated string, which is never valid).
 _STRUCTURE_NOISE = r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++'
 
+# A number of a JSON text, after whatever precedes it since the last one.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\-0-9]++)*+)(-?[0-9][0-9.eE+\-]*+)'
+
 # A closing brace followed (after JSON white space) by a closing bracket.
 _OBJECT_THEN_CLOSE = r"\}[ \t\n\r]*\]"
 
@@ -82,6 +85,11 @@ def _bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def number_text(text: Column, key: str) -> Column:
+    """The number of a top-level field exactly as the JSON object ``text`` writes it."""
+    return json_string_value(F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')), key)
+
+
 def parse_json_lenient(text: Column) -> Column:
     """VARIANT of ``text`` when it is one JSON object, else the empty object."""
     return F.coalesce(json_object(text), F.parse_json(F.lit("{}")))
@@ -100,6 +108,11 @@ def json_field(obj: Column, key: str) -> Column:
     return F.variant_get(obj, _path(key), "variant")
 
 
+def json_string_value(obj: Column, key: str) -> Column:
+    """The field as text, for a field known to be a JSON string."""
+    return F.variant_get(json_field(obj, key), "$", "string")
+
+
 def json_field_kind(obj: Column, key: str) -> Column:
     """Type name of a top-level field: STRING, BIGINT, DECIMAL(p,s), DOUBLE,
     BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>; NULL when missing."""

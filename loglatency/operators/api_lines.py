@@ -91,7 +91,7 @@ def validate_api_lines(parsed: DataFrame, value_col: str = "value") -> DataFrame
         "reason",
         json_string_field(obj, "application").alias("application"),
         json_string_field(obj, "api_name").alias("api_name"),
-        json_float_field(obj, "duration").alias("duration"),
+        json_float_field(obj, "duration", strip_log_prefix(value)).alias("duration"),
     ).drop("obj")
 
 

@@ -46,13 +46,14 @@ def project_message_value(messages: DataFrame) -> DataFrame:
     return messages.select(decode_utf8(F.col("value")).alias("text"), F.col("timestamp").alias("ts"))
 
 
-def project_api_calls(records: DataFrame, obj_col: str = "obj") -> DataFrame:
-    """``application, api_name, duration`` of each object (types not checked here)."""
+def project_api_calls(records: DataFrame, obj_col: str = "obj", text: Column | None = None) -> DataFrame:
+    """``application, api_name, duration`` of each object (types not checked
+    here); ``text`` is the object's text, for exact rounding."""
     obj = F.col(obj_col)
     return records.select(
         json_string_field(obj, "application").alias("application"),
         json_string_field(obj, "api_name").alias("api_name"),
-        json_float_field(obj, "duration").alias("duration"),
+        json_float_field(obj, "duration", text).alias("duration"),
     )
 
 

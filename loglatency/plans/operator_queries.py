@@ -112,7 +112,7 @@ def project_message_value_query(spark: SparkSession, root: str) -> DataFrame:
 
 def project_api_calls_query(spark: SparkSession, root: str) -> DataFrame:
     """Objects of API log lines reduced to application, api_name and duration."""
-    return project_api_calls(require_fields(_objects(spark, root), API_KEYS))
+    return project_api_calls(require_fields(_objects(spark, root), API_KEYS), text=strip_log_prefix(F.col("value")))
 
 
 def project_request_timings_query(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +177,8 @@ def json_float_field_query(spark: SparkSession, root: str) -> DataFrame:
     objs = _objects(spark, root)
     kind = json_field_kind(F.col("obj"), "duration")
     numeric = kind.isin("BIGINT", "DOUBLE", "VOID") | kind.startswith("DECIMAL(")
-    return objs.where(numeric).select("path", "value", json_float_field(F.col("obj"), "duration").alias("duration"))
+    duration = json_float_field(F.col("obj"), "duration", strip_log_prefix(F.col("value")))
+    return objs.where(numeric).select("path", "value", duration.alias("duration"))
 
 
 def json_long_from_string_query(spark: SparkSession, root: str) -> DataFrame:
