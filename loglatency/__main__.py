@@ -11,11 +11,14 @@ Jobs:
 * ``host-snapshot-shards``    shard stream -> each second, the hosts of the last ten seconds
 * ``host-latency-folder``     watched folder of request logs -> host latency
 * ``host-latency-backfill``   archived request logs -> window history (batch)
+* ``merge-windows``           a stream's batch folders so far -> one table
+* ``hourly-host-report``      newly landed request logs -> hourly report, updated at once
 """
 
 from __future__ import annotations
 
 import argparse
+import time
 
 from pyspark.sql import SparkSession
 
@@ -98,6 +101,15 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--output", required=True)
     b.add_argument("--from-second", type=int, required=True)
     b.add_argument("--to-second", type=int, required=True)
+
+    m = sub.add_parser("merge-windows")
+    m.add_argument("--output", required=True, help="where a host-latency stream writes its batches")
+    m.add_argument("--merged", required=True, help="table to merge them into")
+
+    u = sub.add_parser("hourly-host-report")
+    u.add_argument("--pattern", required=True, help="landed request log files")
+    u.add_argument("--table", required=True, help="the report, updated at once")
+    u.add_argument("--run-at", type=int, help="epoch second; files that landed before it are taken in (default: now)")
     return p
 
 
@@ -162,6 +174,16 @@ def main(argv: list[str] | None = None) -> None:
 
         timings = landed_timings(read_landed_files(spark, args.pattern))
         write_backfill(timings, "modified_at", args.output, args.from_second, args.to_second)
+    elif args.job == "merge-windows":
+        from loglatency.streaming.host_latency import merge_window_rows
+
+        merge_window_rows(spark, args.output, args.merged)
+    elif args.job == "hourly-host-report":
+        from loglatency.plans.hourly_report import run_hourly_report
+        from loglatency.sources.files import read_landed_files
+        from loglatency.sources.versions import VersionedTables
+
+        run_hourly_report(read_landed_files(spark, args.pattern), VersionedTables(spark, args.table), args.run_at or int(time.time()))
 
 
 if __name__ == "__main__":

@@ -21,7 +21,7 @@ otherwise                  keep     NULL
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglatency.functions.fields import elapsed_from_text, json_string_field, url_host
@@ -31,6 +31,7 @@ from loglatency.operators.records import has_fields
 
 URI_KEY = "request-uri"
 ELAPSED_KEY = "timer-elapsed"
+RECORD_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 
 def parse_request_text(records: DataFrame, text_col: str = "text") -> DataFrame:
@@ -69,6 +70,12 @@ def validate_requests(parsed: DataFrame, text_col: str = "text") -> DataFrame:
     return decided.select(*parsed.columns, "outcome", "reason", "host", "elapsed").drop("obj")
 
 
+def record_time(obj: Column) -> Column:
+    """The record's own ``@timestamp``, a UTC time in milliseconds; NULL when missing or malformed."""
+    text = json_string_field(obj, "@timestamp")
+    return F.when(text.rlike(RECORD_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")))
+
+
 def request_timings(records: DataFrame, on_error: str = "drop", text_col: str = "text") -> DataFrame:
     """Kept records with ``host`` and ``elapsed`` added; error records are
     dropped or stop the job (``on_error``); skipped ones are always dropped."""

@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglatency.functions.fields import json_string_field
 from loglatency.operators.quantiles import exact_quantiles
-from loglatency.operators.requests import parse_request_text
+from loglatency.operators.requests import parse_request_text, record_time
 from loglatency.session import configure_session, new_work_dir
 from loglatency.sources.tables import read_table
 
 PLACE = ["source", "part", "position"]
-RECORD_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 
 def _in_order(digits: Column) -> Column:
@@ -36,9 +34,7 @@ def positioned_records(messages: DataFrame, records: DataFrame, landed: DataFram
         _in_order(F.col("offset")).alias("position"), F.unix_micros("timestamp").alias("time"))
     shards = records.select("stream_name", "shard_id", "sequence_number", "arrival_ts").distinct().select(
         F.concat(F.lit("stream:"), "stream_name"), "shard_id", _in_order(F.col("sequence_number")), F.unix_micros("arrival_ts"))
-    text = json_string_field(F.col("obj"), "@timestamp")
-    said = F.when(text.rlike(RECORD_TIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")))
-    lines = parse_request_text(landed, "value").select("modified_at", said.alias("said")).where("said IS NOT NULL").select(
+    lines = parse_request_text(landed, "value").select("modified_at", record_time(F.col("obj")).alias("said")).where("said IS NOT NULL").select(
         F.lit("folder"), F.lit(""),
         _in_order(F.unix_micros("modified_at") + F.lit(10**18)),  # no minus sign before 1970
         F.unix_micros("said"))

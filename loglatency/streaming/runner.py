@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loglatency.sources.versions import VersionedTables
+
 AVAILABLE_NOW = "available_now"
 
 
@@ -92,6 +94,42 @@ def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
+def merge_batches(spark: SparkSession, output: str, merged: str, keys: list[str], time: str) -> bool:
+    """Merges the batch folders of ``output`` into the table ``merged``, kept in
+    days of the column ``time``; returns whether there were new ones.
+
+    Each merge takes the folders written since the last one, but for the newest,
+    which a restart may still rewrite, and touches only the days in them.
+    Readers (:func:`read_merged`) see all of a merge or nothing of it.
+    """
+    update = VersionedTables(spark, merged).update()
+    batches = read_batches(spark, output).where(F.col("batch_id") > update.facts.get("merged", -1))
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    batches = batches.where(F.col("batch_id") < F.lit(newest))
+    added, days = update.write(_latest_with_batch(batches, keys).withColumn("day", F.to_date(time)))
+    if not days:
+        return False
+    before = update.read("rows", days)
+    rows = added if before is None else before.unionByName(added)
+    update.write(_latest_with_batch(rows, keys).withColumn("day", F.to_date(time)), "rows")
+    update.publish(merged=newest - 1)
+    return True
+
+
+def read_merged(spark: SparkSession, output: str, merged: str, keys: list[str]) -> DataFrame:
+    """The latest row for each key, from the merged table and the batch folders after it."""
+    tables = VersionedTables(spark, merged)
+    state = tables.state()
+    rows = read_batches(spark, output).where(F.col("batch_id") > state["facts"].get("merged", -1))
+    table = tables.read("rows", state=state)
+    return latest_rows(rows if table is None else rows.unionByName(table), keys)
+
+
+def _latest_with_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values], F.max("batch_id").cast("long").alias("batch_id"))
+
+
 def output_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` can be read as a Parquet table."""
     try:

@@ -9,7 +9,9 @@ records, reports the trailing window for every second since its previous
 report, and drops a host once it has been idle for a whole window.
 
 The clock is injectable: production uses the batch's processing time;
-tests and replays pass a fixed or simulated clock.
+tests and replays pass a fixed or simulated clock.  Records that come after
+their second was reported make the job report it again, so a replay over any
+number of batches ends with the same rows; the latest batch's row counts.
 """
 
 from __future__ import annotations
@@ -18,29 +20,40 @@ from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loglatency.operators.windows import DEFAULT_WINDOW_SECONDS
-from loglatency.streaming.runner import AVAILABLE_NOW, batch_folder_sink, prepare_output, start_stream
+from loglatency.streaming.runner import (
+    AVAILABLE_NOW,
+    batch_folder_sink,
+    latest_rows,
+    prepare_output,
+    read_batches,
+    start_stream,
+)
 
 SNAPSHOT_SCHEMA = "as_of BIGINT, host STRING, n_requests BIGINT, avg_elapsed BIGINT"
 STATE_SCHEMA = "seconds ARRAY<BIGINT>, counts ARRAY<BIGINT>, sums ARRAY<DECIMAL(38,0)>, last_emitted BIGINT"
 
+
 def snapshot_state_function(
     clock: Callable[[GroupState], int] | None = None,
     length: int = DEFAULT_WINDOW_SECONDS,
     tick_ms: int = 1000,
     delay: int = 0,
+    corrected: int = 0,
 ) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """The per-host state function.
 
     ``clock(state)`` returns the latest epoch second that has ended; by default
     the one before the batch's processing time, less ``delay`` seconds for records
     that are still on their way.  Input frames carry per-second partial sums: ``second``,
-    ``n`` and ``total`` (see :func:`per_second_combiner`).
+    ``n`` and ``total`` (see :func:`per_second_combiner`).  Seconds up to
+    ``corrected`` before the clock's are reported again when late records change
+    them, and sums are kept for as long.
     """
     if clock is None:
         def clock(state: GroupState) -> int:
@@ -60,25 +73,26 @@ def snapshot_state_function(
             seconds, counts, sums, last_emitted = state.get
             for s, n, t in zip(seconds, counts, sums):
                 buckets[int(s)] = [int(n), int(t)]
+        changed = set()
         for frame in frames:
             for sec, n, total in zip(frame["second"].tolist(), frame["n"].tolist(), frame["total"].tolist()):
                 b = buckets.setdefault(int(sec), [0, 0])
                 b[0] += int(n)
                 b[1] += int(total)
+                changed.add(int(sec))
         now = int(clock(state))
-        first = now if last_emitted is None else int(last_emitted) + 1
-        # Every second since the previous report at which some bucket is in the window.
-        due = sorted({a for b in buckets for a in range(max(b, first), min(b + length - 1, now) + 1)})
+        oldest = now - corrected
+        first = oldest if last_emitted is None else int(last_emitted) + 1
+        # Every second since the previous report, and every changed one, at which some bucket is in the window.
+        due = {a for b in buckets for a in range(max(b, first), min(b + length - 1, now) + 1)}
+        due |= {a for b in changed for a in range(max(b, oldest), min(b + length - 1, now) + 1)}
         rows = []
-        for as_of in due:
-            n = t = 0
-            for sec, (bn, bt) in buckets.items():
-                if as_of - length < sec <= as_of:
-                    n += bn
-                    t += bt
+        for as_of in sorted(due):
+            held = [buckets[sec] for sec in range(as_of - length + 1, as_of + 1) if sec in buckets]
+            n, t = sum(b[0] for b in held), sum(b[1] for b in held)
             rows.append((as_of, host, n, trunc_div(t, n)))
-        # Buckets that can no longer fall in a window ending at or after now.
-        buckets = {sec: b for sec, b in buckets.items() if sec > now - length}
+        # Buckets that can no longer fall in a window ending at or after the oldest second.
+        buckets = {sec: b for sec, b in buckets.items() if sec > oldest - length}
         if buckets:
             ordered = sorted(buckets)
             state.update((
@@ -121,10 +135,11 @@ def per_second_combiner() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
 
 
 def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
-                    length: int = DEFAULT_WINDOW_SECONDS, delay: int = 0) -> DataFrame:
+                    length: int = DEFAULT_WINDOW_SECONDS, delay: int = 0, corrected: int = 0) -> DataFrame:
     """Streaming snapshot rows ``as_of, host, n_requests, avg_elapsed``.
 
-    A second is reported ``delay`` seconds after it has ended.
+    A second is reported ``delay`` seconds after it has ended, and again when
+    records reach it up to ``corrected`` seconds later.
 
     Records are first summed per (host, second) inside each partition
     (``mapInPandas``), so a hot host sends at most one partial row per second
@@ -134,7 +149,7 @@ def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
     seconds = timings.select("host", F.unix_seconds(F.col(ts_col)).alias("second"), "elapsed")
     partials = seconds.mapInPandas(per_second_combiner(), PARTIAL_SCHEMA)
     return partials.groupBy("host").applyInPandasWithState(
-        snapshot_state_function(clock, length, delay=delay),
+        snapshot_state_function(clock, length, delay=delay, corrected=corrected),
         SNAPSHOT_SCHEMA,
         STATE_SCHEMA,
         "append",
@@ -143,7 +158,7 @@ def snapshot_stream(timings: DataFrame, ts_col: str = "arrival_ts", clock=None,
 
 
 def live_snapshot_job(timings: DataFrame, checkpoint: str, output: str, ts_col: str = "arrival_ts",
-                      clock=None, trigger: str = "1 second", delay: int = 0) -> StreamingQuery:
+                      clock=None, trigger: str = "1 second", delay: int = 0, corrected: int = 0) -> StreamingQuery:
     """Runs the live snapshot, writing each tick's rows to ``<output>/batch_id=N``.
 
     With a processing-time ``trigger`` Spark runs a micro-batch every tick even
@@ -152,7 +167,7 @@ def live_snapshot_job(timings: DataFrame, checkpoint: str, output: str, ts_col:
     batches are turned off, or pending timeouts would keep it running.
     """
     spark = timings.sparkSession
-    rows = snapshot_stream(timings, ts_col, clock, delay=delay)
+    rows = snapshot_stream(timings, ts_col, clock, delay=delay, corrected=corrected)
     prepare_output(spark, output, rows.schema)
     if trigger != AVAILABLE_NOW:
         return start_stream(rows, checkpoint, batch_folder_sink(output), "append", trigger)
@@ -165,15 +180,16 @@ def live_snapshot_job(timings: DataFrame, checkpoint: str, output: str, ts_col:
         spark.conf.set(key, previous)
 
 
-def read_snapshot(spark, output: str, as_of: int | None = None) -> DataFrame:
+def read_snapshots(spark: SparkSession, output: str) -> DataFrame:
+    """``as_of, host, n_requests, avg_elapsed`` of every second reported, as corrected last."""
+    return latest_rows(read_batches(spark, output), ["as_of", "host"])
+
+
+def read_snapshot(spark: SparkSession, output: str, as_of: int | None = None) -> DataFrame:
     """``host, n_requests, avg_elapsed`` at ``as_of`` (default: the latest second reported)."""
-    rows = spark.read.parquet(output)
     if as_of is None:
-        bound = rows.select(F.max("as_of").alias("want"))
-    else:
-        bound = spark.range(1).select(F.lit(as_of).cast("bigint").alias("want"))
-    picked = rows.join(F.broadcast(bound), F.col("as_of") == F.col("want"))
-    return picked.select("host", "n_requests", "avg_elapsed")
+        as_of = spark.read.parquet(output).agg(F.max("as_of")).first()[0]
+    return read_snapshots(spark, output).where(F.col("as_of") == F.lit(as_of)).select("host", "n_requests", "avg_elapsed")
 
 
-__all__ = ["live_snapshot_job", "read_snapshot", "snapshot_state_function", "snapshot_stream"]
+__all__ = ["live_snapshot_job", "read_snapshot", "read_snapshots", "snapshot_state_function", "snapshot_stream"]

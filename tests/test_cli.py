@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -98,3 +99,17 @@ def test_shard_snapshot_command(spark, tmp_path):
 
     row, = read_snapshot(spark, str(tmp_path / "out")).collect()
     assert (row.host, row.avg_elapsed) == ("h", 7) and 1 <= row.n_requests <= 10
+
+
+def test_hourly_report_command(spark, tmp_path):
+    from loglatency.plans.hourly_report import read_hourly_report
+    from loglatency.sources.versions import VersionedTables
+
+    (tmp_path / "in/c1").mkdir(parents=True)
+    for number, elapsed in enumerate((4, 8)):
+        (tmp_path / f"in/c1/{number}.json").write_text(
+            '{"request-uri":"http://h/x","timer-elapsed":"%d","@timestamp":"2014-04-28T09:00:00.000Z"}\n' % elapsed)
+        main(["hourly-host-report", "--pattern", f"{tmp_path}/in/*/*.json", "--table", str(tmp_path / "report"),
+              "--run-at", str(int(time.time()) + 60)])
+        row, = read_hourly_report(VersionedTables(spark, str(tmp_path / "report"))).collect()
+        assert (row.host, row.n_requests, row.avg_elapsed) == ("h", number + 1, 4 + 2 * number)

@@ -12,6 +12,7 @@ import brute_force as bf
 from loglatency.plans import host_latency, requests, slow_calls
 from loglatency.sources import files
 from loglatency.sources.tables import MESSAGE_SCHEMA, SHARD_RECORD_SCHEMA, stream_table
+from loglatency.sources.versions import VersionedTables
 from loglatency.streaming import progress, snapshot
 from loglatency.streaming import host_latency as streams
 from loglatency.streaming import slow_calls as stream_calls
@@ -246,6 +247,39 @@ def test_snapshot_stream_with_fixed_clock_equals_batch(spark, table_dir, tmp_pat
     assert got == want
 
 
+def test_snapshots_replayed_in_three_batches_equal_the_windows(spark, table_dir, tmp_path):
+    """Records come in any order, so every batch changes seconds reported before."""
+    raw = spark.read.parquet(f"{table_dir}/request_shard_records.parquet")
+    for part in range(3):
+        raw.where(F.abs(F.hash("sequence_number")) % 3 == part).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/request_shard_records.parquet")
+    last = raw.select(F.max(F.unix_seconds("arrival_ts"))).first()[0] + 9
+    stream = stream_table(spark, str(tmp_path), "request_shard_records", max_files_per_trigger=1)
+    snapshot.live_snapshot_job(requests.shard_timings(stream), str(tmp_path / "ck"), str(tmp_path / "out"),
+                               clock=lambda state: last, trigger="available_now", corrected=10**9)
+    assert spark.read.parquet(str(tmp_path / "out")).where("batch_id >= 0").select("batch_id").distinct().count() == 3
+    found = snapshot.read_snapshots(spark, str(tmp_path / "out")).select(F.col("as_of") - 9, "host", "n_requests", "avg_elapsed")
+    windows = host_latency.sliding_host_latency(requests.shard_timings(raw), "arrival_ts").withColumn(
+        "window_start", F.unix_seconds("window_start"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, windows.collect()))
+
+
+def test_merged_batches_read_like_all_batches(spark, data_dir, tmp_path):
+    """Merges between and after batches; the newest batch stays out, and merged folders are no longer read."""
+    raw = spark.read.parquet(str(data_dir / "sf0.01" / "request_shard_records.parquet"))
+    output, merged = str(tmp_path / "windows"), str(tmp_path / "merged")
+    for part in range(4):
+        raw.where(F.abs(F.hash("sequence_number")) % 4 == part).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/request_shard_records.parquet")
+        streams.host_latency_from_shards(stream_table(spark, str(tmp_path), "request_shard_records"), str(tmp_path / "ck"), output)
+        before = sorted(map(tuple, streams.read_window_rows(spark, output, merged).collect()))
+        assert streams.merge_window_rows(spark, output, merged) == (part > 0)
+        found = streams.read_window_rows(spark, output, merged)
+        assert sorted(map(tuple, found.collect())) == before == sorted(map(tuple, streams.read_window_rows(spark, output).collect()))
+    assert not streams.merge_window_rows(spark, output, merged)
+    assert VersionedTables(spark, merged).state()["facts"] == {"merged": 2}
+
+
 def _duckdb_rows(table_dir, sql, table):
     import duckdb
 
