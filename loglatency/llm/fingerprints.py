@@ -14,7 +14,6 @@ itself; null counts as empty, and empty texts are like each other only.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +66,6 @@ def smallest_places(runs: np.ndarray) -> np.ndarray:
     return places
 
 
-@lru_cache(maxsize=8)  # texts beside each other are often compared with the same one
 def fingerprint(text: str) -> str:
     """``NUMBERS`` numbers of ``DIGITS`` hexadecimal digits each."""
     if not text:
@@ -90,9 +88,11 @@ def with_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     given for it.  Other columns stay as they are."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(*(batch.column(c).to_pylist() for c in columns))
-            found = [[fingerprint(text or "") for text in row] for row in texts]
-            added = [pa.array(column, pa.string()) for column in zip(*found)] or [pa.nulls(0, pa.string())] * len(columns)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *columns.values()])
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = zip(*(part.column(c).to_pylist() for c in columns))
+                found = zip(*[[fingerprint(text or "") for text in row] for row in texts])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *(pa.array(column, pa.string()) for column in found)], [*part.schema.names, *columns.values()])
 
     return rows.mapInArrow(add, StructType([*rows.schema, *(StructField(name, StringType()) for name in columns.values())]))
