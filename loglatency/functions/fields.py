@@ -12,9 +12,8 @@ from loglatency.functions.json import is_json_number_or_null, json_field, json_f
 # file in any case; "//"; optional user info ending in "@"; the host, either a
 # bracketed literal or text free of / ? # : @; an optional ":" with digits;
 # then /, ?, # or the end.  Group 1 is the host exactly as written.
-URL_PATTERN = (
-    r"^(?i:https?|ftp|file)://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:@]*)(?::[0-9]*)?(?:[/?#]|\z)"
-)
+_URL_UP_TO_PORT = r"^(?i:https?|ftp|file)://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:@]*)(?::[0-9]*)?"
+URL_PATTERN = _URL_UP_TO_PORT + r"(?:[/?#]|\z)"
 
 # The elapsed time is a JSON string holding an optional sign and ASCII digits.
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
@@ -74,6 +73,11 @@ def url_is_valid(uri: Column) -> Column:
     return _trim_url(uri).rlike(URL_PATTERN)
 
 
+def url_path(uri: Column) -> Column:
+    """What follows the host and port of an accepted URL up to ``?``, ``#`` or the end, exactly as written."""
+    return F.regexp_extract(_trim_url(uri), _URL_UP_TO_PORT + r"(?=[/?#]|\z)([^?#]*)", 2)
+
+
 def url_host(uri: Column) -> Column:
     """Host of an accepted URL, keeping case, brackets and any characters; NULL if invalid."""
     trimmed = _trim_url(uri)

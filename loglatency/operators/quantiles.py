@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _range_number(value: Column) -> Column:
+def range_number(value: Column) -> Column:
     """Numbers ranges of values in ascending order; a range spans about 0.2%
     of its values' size, so any column has tens of thousands at most."""
     size = F.floor(F.log1p(F.abs(value.cast("double"))) * 512)
@@ -29,7 +29,7 @@ def exact_quantiles(rows: DataFrame, keys: list[str], value: str, permille: dict
     kind = rows.schema[value].dataType
     counts = rows.select(F.struct(*keys).alias("group"), F.col(value).alias("value")).groupBy("group", "value").agg(
         F.count(F.lit(1)).alias("n"))
-    ranged = counts.where("value IS NOT NULL").withColumn("range", _range_number(F.col("value")))
+    ranged = counts.where("value IS NOT NULL").withColumn("range", range_number(F.col("value")))
 
     group = Window.partitionBy("group")
     ranges = ranged.groupBy("group", "range").agg(F.sum("n").alias("n")).select(

@@ -26,18 +26,24 @@ from loglatency.streaming.runner import (
 SERVER_ERROR = r"^5[0-9]{2}\z"
 
 
+def requests_with_errors(payloads: DataFrame, on_error: str = "drop") -> DataFrame:
+    """``second, host, elapsed, failed`` of each kept record of ``payloads``
+    (arrival_ts, text).  A server error has the JSON string ``status`` of three
+    digits, the first a 5."""
+    parsed = parse_request_text(payloads).withColumn(
+        "failed", F.coalesce(json_string_field(F.col("obj"), "status").rlike(SERVER_ERROR), F.lit(False)))
+    return keep_rows(validate_requests(parsed), on_error, describe=F.col("text")).select(
+        F.date_trunc("second", "arrival_ts").alias("second"), "host", "elapsed", "failed")
+
+
 def status_errors_job(records: DataFrame, checkpoint: str, output: str, on_error: str = "drop",
                       length: int = DEFAULT_WINDOW_SECONDS, slide: int = DEFAULT_SLIDE_SECONDS,
                       watermark_delay: str | None = None, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Counts requests and server errors per window and host.
 
-    A server error has the JSON string ``status`` of three digits, the first a
-    5.  Without ``watermark_delay`` every record counts, however late.
+    Without ``watermark_delay`` every record counts, however late.
     """
-    parsed = parse_request_text(shard_payloads(records)).withColumn(
-        "failed", F.coalesce(json_string_field(F.col("obj"), "status").rlike(SERVER_ERROR), F.lit(False)))
-    kept = keep_rows(validate_requests(parsed), on_error, describe=F.col("text")).select(
-        F.date_trunc("second", "arrival_ts").alias("second"), "host", "failed")
+    kept = requests_with_errors(shard_payloads(records), on_error)
     if watermark_delay:
         kept = kept.withWatermark("second", watermark_delay)
     counts = kept.groupBy(F.window("second", f"{length} seconds", f"{slide} seconds"), "host").agg(
