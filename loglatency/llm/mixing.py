@@ -31,7 +31,6 @@ TRAINING_BYTES = 20_000
 TOLD_WORDS = 400
 STEPS = 40
 PULL = 1e-3
-HIGHEST_RATE = 4.0
 TARGETS = {"clean": 0.97, "low": 0.03, "toxic": 0.0}
 MEMBER_FIELDS = [StructField("n_tokens", LongType()), StructField("membership", ArrayType(DoubleType()))]
 
@@ -120,25 +119,27 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, domains: list[str]) -
     return model
 
 
-def rates(membership: np.ndarray, slopes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def rates(membership: np.ndarray, slopes: list[np.ndarray], highest: float) -> tuple[np.ndarray, np.ndarray]:
     """Each document's rate after the steps taken so far, and where the next
     slope is to be measured (accelerated projected gradient descent)."""
     rate = ahead = np.ones(len(membership))
     for step, slope in enumerate(slopes):
-        moved = np.clip(ahead - (membership @ slope + PULL * (ahead - 1)) / (1 + PULL), 0, HIGHEST_RATE)
+        moved = np.clip(ahead - (membership @ slope + PULL * (ahead - 1)) / (1 + PULL), 0, highest)
         ahead = moved + step / (step + 3) * (moved - rate)
         rate = moved
     return rate, ahead
 
 
-def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], carried: tuple[str, ...] = ("doc_id",),
+        highest_rate: float = np.inf) -> DataFrame:
     """Per document (doc_id, text): its ``carried`` columns, ``n_tokens``
     (words), ``membership`` (a probability for each domain of ``targets``, in
     its order) and ``rate``.
 
     Targets are shares of tokens.  They are scaled so that the domain with the
     largest target is used once over.  A domain without documents is missed by
-    its whole target.  Rates lie between 0 and ``HIGHEST_RATE``.
+    its whole target.  Rates are at least 0, and at most ``highest_rate``: a
+    domain that would need more than that misses its target.
 
     A null or wordless text has no tokens and doesn't weigh, but has a rate.
     Repeated rows and rows without an id each count as a document.  With no
@@ -166,7 +167,7 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], ca
             total = np.zeros(len(names))
             for batch in batches:
                 membership = batch.column("membership").flatten().to_numpy().reshape(-1, len(names))
-                total += (rates(membership, slopes)[1] * batch.column("n_tokens").to_numpy()) @ membership
+                total += (rates(membership, slopes, highest_rate)[1] * batch.column("n_tokens").to_numpy()) @ membership
             yield pa.RecordBatch.from_pydict({"domain": pa.array(range(len(names)), pa.int32()), "tokens": total})
 
         sums = members.select("n_tokens", "membership").mapInArrow(add, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens"))
@@ -188,7 +189,7 @@ def mix(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], ca
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             membership = batch.column("membership").flatten().to_numpy().reshape(-1, len(names))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates(membership, slopes)[0])], [*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates(membership, slopes, highest_rate)[0])], [*batch.schema.names, "rate"])
 
     return members.mapInArrow(rate, StructType([*member_schema.fields, StructField("rate", DoubleType())]))
 

@@ -4,7 +4,8 @@ A rule names a host and a path prefix; it fits that host and all its
 subdomains, and the longest fitting rule wins.  A URL that no rule fits takes
 the decision of its equivalents: pages joined by redirects and canonical links
 form components, in which an explicit allow comes before any block.  Without
-either, the URL is allowed.
+either, the URL is allowed.  Link targets are read as a browser does: ``&amp;``
+stands for ``&``, and relative ones start from the page's own address.
 """
 
 from __future__ import annotations
@@ -59,6 +60,36 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
+ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
+
+
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    def step(taken: Column, part: Column) -> Column:
+        return F.when(part == "..", F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1)))).when(
+            part == ".", taken).otherwise(F.concat(taken, F.array(part)))
+
+    parts = F.split(path, "/", -1)  # the first is empty, since paths start with a slash
+    folder = F.when(path.rlike(r"/\.{1,2}\z"), "/").otherwise("")
+    return F.concat(F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.array(F.lit("")), step, lambda taken: F.array_join(taken, "/")), folder)
+
+
+def link_target(page: Column, link: Column) -> Column:
+    """The absolute URL that ``link`` means on the page with URL ``page``; null
+    where it leads to no other address."""
+    link = F.regexp_replace(F.regexp_replace(link, "(?i)&(amp|#38|#x26);", "&"), r"#.*\z", "")
+    rest = F.regexp_extract(link, r"(?s)^[^?]*(.*)", 1)  # the query, with its question mark
+    path = F.regexp_extract(link, r"(?s)^([^?]*)", 1)
+    folder = F.regexp_extract(F.concat(F.lit("/"), F.ltrim(url_path(page), F.lit("/"))), r"(?s)^(.*/)", 1)
+    site = F.concat(F.lit("http://"), url_host(page))
+    return F.when(link.rlike(ABSOLUTE), link).when(link.rlike(SCHEME) | (link == ""), F.lit(None)).when(
+        link.startswith("//"), F.concat(F.lit("http:"), link)).when(
+        path == "", F.concat(site, url_path(page), rest)).when(
+        path.startswith("/"), F.concat(site, without_dots(path), rest)).otherwise(
+        F.concat(site, without_dots(F.concat(folder, path)), rest))
+
+
 def _address(url: Column) -> Column:
     """A number for what the server is asked for: the URL without scheme and fragment."""
     return F.xxhash64(url_host(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
@@ -75,12 +106,12 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                      F.when(F.col("url").contains("://"), _address(F.col("url"))).alias("address"))
     judged = pages.select("page_id", F.inline(F.array(parts))).withColumn(
         "own", fitting_rule(F.col("host"), F.col("path"), rules))
-    link = F.coalesce(
-        F.nullif(F.regexp_extract(F.regexp_extract("html", CANONICAL_TAG, 0), CANONICAL_TARGET, 1), F.lit("")),
-        F.nullif(F.regexp_extract(F.regexp_extract("html", REFRESH_TAG, 0), REFRESH_TARGET, 1), F.lit("")))
-    target = F.when(link.startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), link)).otherwise(link)
-    links = pages.where("url LIKE '%://%'").select(_address(F.col("url")).alias("a"), target.alias("target")).where(
-        "target LIKE '%://%'").withColumn("b", _address(F.col("target")))
+    declared = F.array(*[
+        F.regexp_extract(F.regexp_extract("html", tag, 0), target, 1)
+        for tag, target in ((CANONICAL_TAG, CANONICAL_TARGET), (REFRESH_TAG, REFRESH_TARGET))])
+    links = pages.where("url LIKE '%://%'").select("url", F.explode(declared).alias("link")).where("link != ''").select(
+        _address(F.col("url")).alias("a"), F.explode(F.array(link_target(F.col("url"), F.col("link")))).alias("target")).where(
+        "target IS NOT NULL").withColumn("b", _address(F.col("target")))
     groups = components(links.select("a", "b"))
     # Decisions come from pages and from link targets that may be no pages themselves.
     targets = links.select(F.inline(F.array(F.struct(

@@ -29,7 +29,7 @@ COSINE = 0.98
 TREES = 4
 SAMPLE = 20_000
 LEAF = 4096
-LEAST_SAMPLE = 32  # sampled rows that a leaf has at least
+LEAST_SAMPLE = 4  # sampled rows that a leaf has at least
 BLOCK = 2000
 # Two unit vectors at the threshold are 0.2 apart; along a random direction in d
 # dimensions that is 0.2 / sqrt(d) on average, and rarely over twice the spill.
@@ -81,9 +81,10 @@ def find_leaves(rows: np.ndarray, forest: list[Tree]) -> tuple[np.ndarray, np.nd
     return np.concatenate(found_rows), np.concatenate(found_leaves)
 
 
-def link_rows(rows: np.ndarray, block: np.ndarray, leaves: list[np.ndarray], leaf: int, weight: np.ndarray):
+def link_rows(rows: np.ndarray, block: np.ndarray, across: bool, leaves: list[np.ndarray], leaf: int, weight: np.ndarray):
     """Links among the rows of one leaf: edges that connect them, and each
-    row's number of links that no earlier leaf has counted."""
+    row's number of links that no earlier leaf has counted.  With ``across``,
+    only links between different blocks count: others have a task of their own."""
     linked = rows @ rows.T >= COSINE
     np.fill_diagonal(linked, False)
     on = np.flatnonzero(linked.any(axis=1))
@@ -94,7 +95,7 @@ def link_rows(rows: np.ndarray, block: np.ndarray, leaves: list[np.ndarray], lea
     for i, row in enumerate(on):
         member[i, np.searchsorted(earlier, leaves[row][leaves[row] < leaf])] = 1
     counted = linked & (member @ member.T == 0)
-    if block.min(initial=0) != block.max(initial=0):
+    if across:
         counted &= block[on][:, None] != block[on][None, :]
     links = np.zeros(len(rows), dtype=np.int64)
     links[on] = counted @ weight[on]
@@ -110,7 +111,7 @@ def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ids, leaf, block, weight = (part.column(c).to_numpy() for c in ("id", "leaf", "block", "copies"))
             rows = np.array(part.column("embedding").to_pylist(), dtype=np.float64)
             leaves = [np.array(x) for x in part.column("leaves").to_pylist()]
-            a, b, links = link_rows(unit(rows, rows.shape[1]), block, leaves, leaf[0], weight)
+            a, b, links = link_rows(unit(rows, rows.shape[1]), block, part.column("across")[0].as_py(), leaves, leaf[0], weight)
             on = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.append(ids[a], ids[on])), pa.array(np.append(ids[b], ids[on])),
@@ -178,7 +179,8 @@ def _leaf_tasks(rows: DataFrame, dimensions: int, count: int) -> DataFrame:
         .withColumn("block", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("task", F.xxhash64("label", "leaf", F.least("block", "other"), F.greatest("block", "other")))
-        .select("task", "id", "leaf", "block", "copies", "embedding", "leaves")
+        .withColumn("across", F.col("block") != F.col("other"))
+        .select("task", "id", "leaf", "block", "across", "copies", "embedding", "leaves")
         .repartition("task").sortWithinPartitions("task")
     )
 

@@ -28,3 +28,11 @@ def test_mixing_keeps_rows_without_or_with_repeated_ids(spark, tmp_path, monkeyp
     table = _table(spark, rows)
     mixed = corpus_pipeline.mix_domains(spark, table, str(tmp_path))
     assert mixed.columns == table.columns and _kept(mixed) == sorted(rows, key=str)
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["document", "rate", "uses", "n_tokens", "n_removed", "own"]
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    table = _table(spark, [(1, "one two"), (2, "three")]).selectExpr("*", *(f"concat('own ', doc_id) AS {n}" for n in names))
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.mix_domains):
+        assert sorted(map(tuple, stage(spark, table, str(tmp_path)).collect())) == sorted(map(tuple, table.collect()))
