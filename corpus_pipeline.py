@@ -20,6 +20,15 @@ from loglatency.llm.ngram_join import near_duplicate_components
 from loglatency.llm.quality import keep_quality
 from loglatency.session import new_work_dir
 
+MOST_USES = 4.0  # of one document, when domains are mixed
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, list]:
+    """``docs`` with all columns but id and text renamed to numbers, since an
+    operator may add columns of any name, and the columns that undo it."""
+    names = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    return docs.select(*[F.col(c).alias(n) for c, n in names.items()]), [F.col(n).alias(c) for c, n in names.items()]
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
@@ -28,10 +37,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deletes runs of lines that stood earlier, and documents that lose all their text."""
-    cut = remove_repeated_lines(docs)
-    changed = F.col("n_removed") > 0
-    return cut.where(~changed | (F.length("text") > 0)).withColumn(
-        "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    numbered, named = _numbered(docs)
+    cut = remove_repeated_lines(numbered).where("n_removed = 0 OR length(text) > 0")
+    changed = cut.select(*named, (F.col("n_removed") > 0).alias("_changed"))
+    return changed.withColumn("n_chars", F.when(F.col("_changed"), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(
+        *docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +56,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     ids = docs.select("doc_id", document.alias("document")).distinct()
     rank = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "document")
     first = groups.join(ids, "document").groupBy("component_id").agg(F.min(rank)["document"].alias("document"))
-    return docs.withColumn("document", document).join(first, "document", "left_semi").dropDuplicates(["document"]).select(*docs.columns)
+    return docs.select(F.struct("*").alias("own"), document.alias("document")).join(first, "document", "left_semi").dropDuplicates(
+        ["document"]).select("own.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,14 +65,16 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document whose rate is below one half is kept with its rate as the
     chance; others are used as often as their rate, rounded.  Every row has a
-    rate of its own, whether its id is null, repeated or neither.
+    rate of its own, whether its id is null, repeated or neither.  None is used
+    more than ``MOST_USES`` times, even if a rare domain then misses its target.
     """
-    mixed = mix(docs, label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet")), TARGETS, carried=tuple(docs.columns))
+    numbered, named = _numbered(docs)
+    mixed = mix(numbered, label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet")), TARGETS, tuple(numbered.columns), MOST_USES)
     drawn_by = F.coalesce("doc_id", F.xxhash64("text"))
     chance = F.pmod(F.xxhash64(drawn_by, F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
     uses = F.when(F.col("rate") >= 0.5, F.round("rate").cast("int")).otherwise((chance < F.col("rate")).cast("int"))
     return mixed.withColumn("uses", uses).where("uses > 0").withColumn(
-        "use", F.explode(F.sequence(F.lit(1), "uses"))).select(*docs.columns)
+        "use", F.explode(F.sequence(F.lit(1), "uses"))).select(*named)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
