@@ -53,7 +53,7 @@ def request_history(messages: DataFrame, records: DataFrame, landed: DataFrame)
 
     Records with the same ``x-request-id`` are one request, described by the one
     that arrived first (of several, by the text that sorts first); a record
-    without that id is a request of its own, and needs no shuffle.
+    without that id is a request of its own.
     """
     texts = message_payloads(messages).select("arrival_ts", "text").unionAll(
         shard_payloads(records).select("arrival_ts", "text")).unionAll(
@@ -64,10 +64,10 @@ def request_history(messages: DataFrame, records: DataFrame, landed: DataFrame)
         | {name: json_string_field(obj, key) for name, key in REQUEST_FIELDS.items()})
     kept = keep_rows(validate_requests(parsed), "drop")
     columns = ["arrival_ts", "host", *REQUEST_FIELDS, "elapsed"]
-    named = kept.where("request_id IS NOT NULL").groupBy("request_id").agg(
+    own = F.when(F.col("request_id").isNull(), F.monotonically_increasing_id())
+    first = kept.groupBy("request_id", own.alias("own")).agg(
         F.min(F.struct("arrival_ts", "text", *columns[1:])).alias("first"), F.count(F.lit(1)).alias("n_records"))
-    unnamed = kept.where("request_id IS NULL").select("request_id", *columns, F.lit(1).cast("long").alias("n_records"))
-    return named.select("request_id", *[F.col("first")[c].alias(c) for c in columns], "n_records").unionAll(unnamed)
+    return first.select("request_id", *[F.col("first")[c].alias(c) for c in columns], "n_records")
 
 
 def write_request_history(history: DataFrame, output: str) -> None:
