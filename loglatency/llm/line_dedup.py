@@ -12,59 +12,64 @@ Winnowing over line hashes, with DataFrame functions only:
    match on from there.
 4. Every later copy is deleted; the first one stays.
 
-A run of three lines or more that stood earlier thus goes as a whole.  Lines
-are compared without the spaces around them; empty lines don't count, and are
-dropped where a document loses others.  First means the smaller doc_id, then
-the earlier line.  A null text has no lines.  Rows without an id are left as
-they are.  Rows that repeat both id and text are handled alike; other texts of
-one id are documents of their own.
+A run of three lines or more that stood earlier thus goes as a whole, with the
+blank lines inside it; shorter runs stay, and so do all other blank lines.  Lines
+are compared without the white space around them, line ends of either kind
+included.  First means the smaller doc_id, then the earlier line.  A null text has
+no lines.  Rows without an id are left as they are.  Rows that repeat both id and
+text are handled alike; other texts of one id are documents of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _lines(text: str):
-    return F.filter(F.split(text, "\n", -1), lambda line: F.trim(line) != "")
+WHITE_SPACE = " \t\r\x0b\x0c"
+
+
+def _is_filled(line: Column) -> Column:
+    return F.trim(line, F.lit(WHITE_SPACE)) != ""
 
 
 def _runs(documents: DataFrame) -> DataFrame:
-    """The selected pairs of lines, each alone, with the line before and with
-    the line after: doc_id, version (of the text), hash of the run, and the
-    first and last line that go if it stood earlier."""
-    at = F.col("at")
-    hashes = documents.where("doc_id IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("version"),
-        F.transform(_lines("text"), lambda line: F.xxhash64(F.trim(line))).alias("lines"))
-    pairs = hashes.where(F.size("lines") > 1).select(
+    """Each selected pair of lines with the line before and with the line after:
+    doc_id, version (of the text), hash of the run, and its first and last line."""
+    lines = F.filter(F.transform(F.split("text", "\n", -1), lambda line, at: F.struct(
+        F.trim(line, F.lit(WHITE_SPACE)).alias("text"), at.alias("at"))), lambda line: line["text"] != "")
+    filled = documents.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), F.transform(
+        lines, lambda line: F.struct(F.xxhash64(line["text"]).alias("hash"), line["at"].alias("at"))).alias("lines")).where(
+        F.size("lines") > 2)
+    pairs = filled.select(
         "doc_id", "version", "lines",
         F.transform(F.sequence(F.lit(1), F.size("lines") - 1),
-                    lambda i: F.xxhash64(F.element_at("lines", i), F.element_at("lines", i + 1))).alias("pairs"))
-    placed = pairs.select(
-        "doc_id", "version", F.posexplode(F.arrays_zip(
-            F.col("pairs").alias("pair"),
-            F.concat(F.array(F.lit(None).cast("long")), F.col("pairs")).alias("pair_before"),
-            F.slice("pairs", F.lit(2), F.size("pairs")).alias("pair_after"),
-            F.concat(F.array(F.lit(None).cast("long")), F.col("lines")).alias("line_before"),
-            F.slice("lines", F.lit(3), F.size("lines")).alias("line_after"))).alias("at", "near"))
-    near = F.col("near")
-    selected = (near["pair"] < near["pair_after"]) | (near["pair"] <= near["pair_before"]) | (
-        near["pair_before"].isNull() & near["pair_after"].isNull())
-
-    def run(hashed, start, end):
-        return F.struct(hashed.alias("run"), start.alias("start"), end.alias("end"))
-
-    before = F.when(near["line_before"].isNotNull(), F.xxhash64(near["line_before"], near["pair"], F.lit("before")))
-    after = F.when(near["line_after"].isNotNull(), F.xxhash64(near["pair"], near["line_after"], F.lit("after")))
-    return placed.where(near["pair"].isNotNull() & selected).select("doc_id", "version", F.inline(F.array(
-        run(near["pair"], at, at + 1), run(before, at - 1, at - 1), run(after, at + 2, at + 2)))).where("run IS NOT NULL")
+                    lambda i: F.xxhash64(F.element_at("lines", i)["hash"], F.element_at("lines", i + 1)["hash"])).alias("pairs"))
+    none, no_line = F.array(F.lit(None).cast("long")), F.array(F.lit(None).cast("struct<hash: bigint, at: int>"))
+    placed = pairs.select("doc_id", "version", F.inline(F.arrays_zip(
+        F.col("pairs").alias("pair"),
+        F.concat(none, F.col("pairs")).alias("pair_before"),
+        F.slice("pairs", F.lit(2), F.size("pairs")).alias("pair_after"),
+        F.concat(no_line, F.col("lines")).alias("before"),
+        F.col("lines").alias("first"),
+        F.slice("lines", F.lit(2), F.size("lines")).alias("second"),
+        F.slice("lines", F.lit(3), F.size("lines")).alias("after"))))
+    selected = F.expr("pair < pair_after OR pair <= pair_before")
+
+    def run(end: str, *hashed) -> Column:
+        first, last = ("before", "second") if end == "before" else ("first", "after")
+        return F.when(F.col(end).isNotNull(), F.struct(
+            F.xxhash64(*hashed, F.lit(end)).alias("run"), F.col(first)["at"].alias("start"), F.col(last)["at"].alias("end")))
+
+    runs = F.array(run("before", "before.hash", "pair"), run("after", "pair", "after.hash"))
+    return placed.where(F.col("pair").isNotNull() & selected).select("doc_id", "version", F.explode(runs).alias("found")).where(
+        "found IS NOT NULL").select("doc_id", "version", "found.*")
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text and any other columns) with later copies of
-    repeated runs deleted from ``text``; ``n_lines`` and ``n_removed`` are added."""
+    repeated runs deleted from ``text``; ``n_lines`` and ``n_removed`` are added,
+    which don't count blank lines."""
     found = _runs(documents)
     place = F.struct("doc_id", "version", "start")
     first = found.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
@@ -73,16 +78,17 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         "doc_id", "version").agg(F.collect_set("line").alias("gone"))
     own = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
     marked = documents.select(own.alias("own"), F.col("doc_id"), F.xxhash64("text").alias("version")).join(
-        removed, ["doc_id", "version"], "left").select(
-        "own", "gone", _lines("own.text").alias("lines"))
-    count = F.coalesce(F.size("lines"), F.lit(0))
-    left = F.array_except(F.sequence(F.lit(0), count - 1), F.col("gone"))
+        removed, ["doc_id", "version"], "left").select("own", "gone", F.split("own.text", "\n", -1).alias("lines"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
     text = F.when(F.col("gone").isNull(), F.col("own.text")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
-    return marked.select(
-        *[text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in documents.columns if c not in ("n_lines", "n_removed")],
-        F.when(F.col("own.text").isNull(), 0).otherwise(count).cast("long").alias("n_lines"),
-        F.coalesce(F.when(F.col("gone").isNotNull(), F.size("gone")), F.lit(0)).cast("long").alias("n_removed"))
+    n_removed = F.size(F.filter("gone", lambda i: _is_filled(F.get("lines", i))))
+    n_lines = F.size(F.filter("lines", _is_filled))
+    cut = marked.select("own", F.struct(
+        text.alias("text"), F.when(F.col("lines").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(n_removed).cast("long").alias("n_removed")).alias("cut"))
+    return cut.select(*[F.col("cut.text") if c == "text" else F.col("own")[c].alias(c)
+                        for c in documents.columns if c not in ("n_lines", "n_removed")], "cut.n_lines", "cut.n_removed")
 
 
 def deduplicated_lines_query(spark: SparkSession, root: str) -> DataFrame:
