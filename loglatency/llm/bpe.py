@@ -29,6 +29,7 @@ WORD_END = "</w>"
 END_MARK = "\n"  # stands for the word end in the automaton; no token holds a line break
 NEVER = float("inf")
 REMEMBERED = 300_000  # words kept per worker; others are encoded again
+LONGEST_REMEMBERED = 32  # characters; text without spaces would fill the memory otherwise
 SCHEMA = "doc_id long, n_tokens long, ids string, decoded string"
 
 # Contractions, letter runs, single digits, other runs: the units that are encoded.
@@ -135,7 +136,7 @@ class Tokenizer:
         ids = self.units.get(unit)
         if ids is None:
             ids = self.words.encode("".join([self.symbols[b] for b in unit.encode()]))
-            if len(self.units) < REMEMBERED:
+            if len(unit) <= LONGEST_REMEMBERED and len(self.units) < REMEMBERED:
                 self.units[unit] = ids
         return ids
 
@@ -143,7 +144,7 @@ class Tokenizer:
         """Ids and decoded text of a stretch without white space."""
         ids = [i for unit in UNITS.findall(chunk) for i in self.encode_unit(unit)]
         found = " ".join(map(str, ids)), self.decode(ids)
-        if len(self.chunks) < REMEMBERED:
+        if len(chunk) <= LONGEST_REMEMBERED and len(self.chunks) < REMEMBERED:
             self.chunks[chunk] = found
         return found
 
