@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglatency.llm.hash_filter import FILTER_SCHEMA, HashFilter, mark, part_count, split_hashes
 from loglatency.llm.text import BASE, mix, text_slices, words
 from loglatency.session import new_work_dir
 
@@ -37,9 +38,6 @@ LONGEST = 4
 THRESHOLD = 30
 TOP = 2000
 COVERED_PERCENT = 80
-PARTS_BYTES = 1 << 26  # text for each part of the summaries, about
-FILTER_BITS = 1 << 29  # the filter's largest size, 64 MB
-BITS_EACH = 16  # of the filter for each survivor, while it is below that size
 
 PIECE_END = np.zeros(256, dtype=bool)
 PIECE_END[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -49,7 +47,6 @@ LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[ord("A"):ord("Z") + 1] += 32
 
 PACKET_SCHEMA = "part int, packet boolean, mass long, hashes binary, counts binary"
-FILTER_SCHEMA = "part int, bits binary"
 COUNT_SCHEMA = "lang string, phrase string, n long"
 
 
@@ -111,35 +108,13 @@ class Summary:
         return self.keys[self.counts + self.lowered >= self.threshold]
 
 
-def filter_places(keys: np.ndarray, bits) -> tuple[np.ndarray, np.ndarray]:
-    """The two places of each key in its part's filter of ``bits`` bits, a power of two."""
-    mixed, last = mix(keys.astype(np.uint64) + np.uint64(BASE)), np.asarray(bits - 1, dtype=np.uint64)
-    return (mixed & last).astype(np.int64), ((mixed >> np.uint64(32)) & last).astype(np.int64)
-
-
-def mark(keys: np.ndarray, largest: int) -> bytes:
-    """The filter of one part."""
-    bits = 8
-    while bits < BITS_EACH * len(keys) and 2 * bits <= largest:
-        bits *= 2
-    marked = np.zeros(bits, dtype=bool)
-    for place in filter_places(keys, bits):
-        marked[place] = True
-    return np.packbits(marked, bitorder="little").tobytes()
-
-
 def frequent_ngrams(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """``lang, phrase, n`` of every run of one to four words of ``texts`` (text,
     lang) that occurs at least ``threshold`` times; with a null phrase, the
     number of all words."""
     spark = texts.sparkSession
     texts = texts.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PARTS_BYTES))
-    largest = FILTER_BITS // parts
-
-    def split_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64), hashes.astype(np.uint32)
+    parts = part_count(texts)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +122,7 @@ def frequent_ngrams(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
                 hashes = np.sort(ngrams(data, offsets, language_numbers(rows.column("lang")))[0][0])
                 first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
                 counts = np.diff(np.append(first, len(hashes))).astype(np.int32)
-                part, key = split_hashes(hashes[first])
+                part, key = split_hashes(hashes[first], parts)
                 order = np.argsort(part, kind="stable")
                 part, key, counts = part[order], key[order], counts[order]
                 cut = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
@@ -164,7 +139,7 @@ def frequent_ngrams(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         part, mass, summary = None, 0, None
 
         def finished():
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([mark(summary.survivors(), largest)])],
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([mark(summary.survivors(), parts)])],
                                               ["part", "bits"])
 
         for batch in batches:
@@ -185,23 +160,16 @@ def frequent_ngrams(texts: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
             yield finished()
 
     packets = texts.mapInArrow(summarize, PACKET_SCHEMA).repartition(parts, "part").sortWithinPartitions("part", "packet")
-    filters = spark.sparkContext.broadcast({r.part: r.bits for r in packets.mapInArrow(merge, FILTER_SCHEMA).collect()})
+    frequent = HashFilter.collect(packets.mapInArrow(merge, FILTER_SCHEMA), parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = [filters.value.get(part, b"\0") for part in range(parts)]
-        sizes = 8 * np.array([len(m) for m in marked])
-        starts, bits = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(marked), dtype=np.uint8)
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
-                yield from count_slice(rows.column("lang"), data, offsets, sizes, starts, bits)
+                yield from count_slice(rows.column("lang"), data, offsets)
 
-    def count_slice(langs, data, offsets, sizes, starts, bits):
+    def count_slice(langs, data, offsets):
         (hashes, first, last), start, end, bounds = ngrams(data, offsets, language_numbers(langs))
-        part, key = split_hashes(hashes)
-        on = np.ones(len(hashes), dtype=bool)
-        for place in filter_places(key, sizes[part]):
-            place += starts[part]
-            on &= (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+        on = frequent.may_hold(hashes)
         hashes, at, n = np.unique(hashes[on], return_index=True, return_counts=True)
         first, last = first[on][at], last[on][at]
         # Words joined by one space: each word with the byte after it, which is no part of a word.
