@@ -15,8 +15,11 @@
    compared in blocks that share a few documents; only what these don't
    connect is compared with all the rest.
 
-Sets of under 64 shingles have a segment for each shingle, so no linked pair
-is missed.  Larger ones have a fixed number of segments, over a share of the
+Sets of under 64 shingles have a segment for each shingle.  Linked sets share
+three quarters of them, so a quarter and one more of each set's shingles, taken in
+an order that is the same for all, hold one in common and no linked pair is missed.
+The order puts the most common shingles last: those of a footer that many texts
+have bring no texts together that share nothing else.  Larger ones have a fixed number of segments, over a share of the
 shingles drawn alike from all documents: a pair at the very threshold then has
 less than one chance in a billion to share no segment.
 
@@ -46,6 +49,7 @@ SAMPLED_FROM = 6  # bands of 2**6 shingles and more have segments; larger ones a
 SKETCH_WORDS = 4
 BLOCK = 2000  # texts compared in one task
 SHARED = 16  # texts of a large group that all its blocks hold
+COMMON = 1000  # shingles known as the most common ones
 
 SKETCH = pa.struct([("keys", pa.list_(pa.int64())), ("sampled", pa.int32()), ("bits", pa.binary())])
 SET_SCHEMA = ("doc_id long, n_shingles long, content binary, "
@@ -109,6 +113,33 @@ def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "content", "sketches"])
 
 
+def most_common_shingles(sets: DataFrame) -> np.ndarray:
+    """The most common segments of single shingles, rarer ones first."""
+    keys = sets.select(F.explode("sketches").alias("sketch"), "n_shingles").where("size(sketch.keys) = n_shingles").select(
+        F.explode("sketch.keys").alias("key"))
+    found = keys.agg(F.expr(f"approx_top_k(key, {COMMON}, 65536)").alias("top")).first()["top"] or []
+    return np.array([r["item"] for r in reversed(found)], dtype=np.int64)
+
+
+def choose_segments(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Leaves each sketch with the segments that a linked one must share."""
+    order = np.argsort(common)
+    for batch in batches:
+        keys, count = batch.column("keys"), batch.column("n_shingles").to_numpy()
+        size = np.diff(keys.offsets.to_numpy())
+        row, flat = np.repeat(np.arange(len(size)), size), keys.flatten().to_numpy()
+        rank = np.zeros(len(flat), dtype=np.int64)
+        if len(common):
+            at = np.minimum(np.searchsorted(common[order], flat), len(common) - 1)
+            rank = np.where(common[order][at] == flat, order[at] + 1, 0)
+        flat = flat[np.lexsort((flat, rank, row))]
+        needed = np.where(size == count, size - -(-PERCENT * size // 100) + 1, size)
+        chosen = np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size) < np.repeat(needed, size)
+        offsets = np.append(0, np.cumsum(np.minimum(needed, size))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat[chosen]))
+        yield pa.RecordBatch.from_arrays([lists if name == "keys" else batch.column(name) for name in batch.schema.names], batch.schema.names)
+
+
 def may_link(bits: np.ndarray, sampled: np.ndarray, size: np.ndarray, one) -> np.ndarray:
     """Which rows may be linked with row(s) ``one``, by size and narrow sketch."""
     apart = np.bitwise_count(bits ^ bits[one]).sum(axis=1)
@@ -216,10 +247,14 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     sets = spark.read.parquet(path)
     distinct = sets.where("content IS NOT NULL").groupBy("content").agg(
         F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketches").alias("sketches"))
+    common = most_common_shingles(sets)
     segments = (
         distinct.where("node IS NOT NULL")
         .select("node", "n_shingles", F.explode("sketches").alias("sketch"))
-        .select("node", "n_shingles", "sketch.sampled", "sketch.bits", F.explode("sketch.keys").alias("key"))
+        .select("node", "n_shingles", "sketch.sampled", "sketch.bits", "sketch.keys")
+        .mapInArrow(lambda batches: choose_segments(batches, common),
+                    "node long, n_shingles long, sampled int, bits binary, keys array<long>")
+        .select("node", "n_shingles", "sampled", "bits", F.explode("keys").alias("key"))
     )
     candidates = components(
         segments.repartition("key").sortWithinPartitions("key").mapInArrow(link_segments, "a long, b long"))
