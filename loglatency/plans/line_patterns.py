@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglatency.operators.api_lines import log_path_parts, parse_api_lines, validate_api_lines
 from loglatency.operators.errors import error_rows
-from loglatency.session import configure_session
+from loglatency.session import configure_session, new_work_dir
 from loglatency.sources.tables import read_table
 
 WITH_DIGIT = "[A-Za-z]*[0-9][A-Za-z0-9]*"
@@ -23,9 +23,11 @@ def unreadable_line_patterns(lines: DataFrame, least_percent: int = 1) -> DataFr
     """
     errors = error_rows(validate_api_lines(parse_api_lines(lines.select("path", "value"))))
     words = F.filter(F.split(F.regexp_replace("value", WITH_DIGIT, "#"), "[ \t]+"), lambda word: word != "")
-    # Lines that are alike up to their numbers are counted first.
-    counted = errors.select("reason", "path", "value", words.alias("words")).groupBy("reason", "path", "words").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("example"))
+    # Lines that are alike up to their numbers are counted first, and written, since they are read three times.
+    spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "unreadable-lines")
+    errors.select("reason", "path", "value", words.alias("words")).groupBy("reason", "path", "words").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("example")).write.parquet(path)
+    counted = spark.read.parquet(path)
     n_lines = counted.agg(F.sum("n")).scalar()
     frequent = counted.select("n", F.posexplode("words").alias("place", "word")).groupBy("place", "word").agg(F.sum("n").alias("n")).where(
         F.col("n") * 100 >= n_lines * least_percent).groupBy("place").agg(F.collect_list("word").alias("known"))

@@ -21,7 +21,7 @@ def host_outages(incidents: DataFrame, min_hosts: int = 2) -> DataFrame:
     reached = F.max("ended_at").over(begun.rowsBetween(Window.unboundedPreceding, -1))
     own = incidents.select("host", "started_at", "ended_at", (F.col("started_at") > reached).cast("int").alias("apart"))
     spans = own.withColumn("number", F.sum(F.coalesce("apart", F.lit(0))).over(begun.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
-        "host", "number").agg(F.unix_micros(F.min("started_at")).alias("start"), F.unix_micros(F.max("ended_at")).alias("end"))
+        "host", "number").agg(F.unix_micros(F.min("started_at")).alias("start"), F.unix_micros(F.max("ended_at")).alias("end")).checkpoint()
 
     changes = spans.select(F.inline(F.array(
         F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))).groupBy("at").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglatency.operators.running import running_total
@@ -21,19 +21,24 @@ def host_peak_load(timings: DataFrame) -> DataFrame:
     A request is in progress for the ``elapsed`` milliseconds before its arrival,
     the moment of arrival not included.  A busy host is split by hours.
     """
-    rows = timings.select("host", F.unix_micros("arrival_ts").alias("arrival"), "elapsed")
-    arrivals = rows.groupBy("host", F.expr(f"floor(arrival / {HOUR}D)").alias("hour")).agg(F.count("*").alias("n_requests"))
-    change = lambda at, by: F.struct(F.expr(at).alias("at"), F.lit(by).alias("change"))
-    changes = rows.where("elapsed > 0").select("host", F.inline(F.array(
-        change(f"arrival - least(elapsed, {LONGEST}) * 1000", 1), change("arrival", -1))))
-    # Each hour asked for also gets a row at its start, where requests begun before may already run.
-    starts = arrivals.select("host", (F.col("hour") * HOUR).alias("at"), F.lit(0).alias("change"))
-    moments = changes.unionAll(starts).groupBy("host", "at").agg(F.sum("change").alias("change")).withColumn(
-        "hour", F.expr(f"floor(at / {HOUR}D)"))
-    peaks = running_total(moments, ["host"], "hour", "at", {"change": "open"}).groupBy("host", "hour").agg(
-        F.max(F.struct("open", (-F.col("at")).alias("earliest"))).alias("peak"))
-    return arrivals.join(peaks, ["host", "hour"]).select(
-        F.timestamp_micros(F.col("hour") * HOUR).alias("hour"), "host", "n_requests",
+    arrival = F.unix_micros("arrival_ts")
+
+    def hour_of(at: Column) -> Column:
+        return at - F.pmod(at, F.lit(HOUR))
+
+    def moment(at: Column, change: int, arrived: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(arrived).alias("arrived"))
+
+    # Each record also marks the start of its hour, where requests begun before may already run.
+    begun = arrival - F.least("elapsed", F.lit(LONGEST)) * 1000
+    marks = F.when(F.col("elapsed") > 0, F.array(moment(hour_of(arrival), 0, 1), moment(begun, 1, 0), moment(arrival, -1, 0))).otherwise(
+        F.array(moment(hour_of(arrival), 0, 1)))
+    moments = timings.select("host", F.inline(marks)).groupBy("host", "at").agg(
+        F.sum("change").alias("change"), F.sum("arrived").alias("arrived")).withColumn("hour", hour_of(F.col("at")))
+    hours = running_total(moments, ["host"], "hour", "at", {"change": "open"}).groupBy("host", "hour").agg(
+        F.sum("arrived").alias("n_requests"), F.max(F.struct("open", (-F.col("at")).alias("earliest"))).alias("peak"))
+    return hours.where("n_requests > 0").select(
+        F.timestamp_micros("hour").alias("hour"), "host", "n_requests",
         F.col("peak.open").alias("peak_requests"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"))
 
 

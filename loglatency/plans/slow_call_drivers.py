@@ -21,15 +21,14 @@ def slow_call_drivers(calls: DataFrame, least_percent: int = 1) -> DataFrame:
     other calls.  Calls are counted once by all attributes; only these counts
     are then combined.
     """
-    counts = slow_call_counts(calls, ATTRIBUTES)
+    counts = slow_call_counts(calls, ATTRIBUTES).checkpoint()
     groups = counts.cube(*ATTRIBUTES).agg(
         F.grouping_id().alias("open"), F.sum("n_calls").alias("n_calls"), F.sum("n_slow").alias("n_slow"))
     # A null attribute that isn't open belongs to no value, so it makes no group.
     valued = F.lit(True)
     for bit, name in enumerate(reversed(ATTRIBUTES)):
         valued &= (F.col("open").bitwiseAND(1 << bit) > 0) | F.col(name).isNotNull()
-    totals = counts.agg(F.struct(F.sum("n_calls").alias("calls"), F.sum("n_slow").alias("slow")).alias("of"))
-    everything = totals.scalar()
+    everything = counts.agg(F.struct(F.sum("n_calls").alias("calls"), F.sum("n_slow").alias("slow"))).scalar()
     share = F.col("n_slow") / F.col("n_calls")
     others = (F.col("all.slow") - F.col("n_slow")) / F.nullif(F.col("all.calls") - F.col("n_calls"), F.lit(0))
     return groups.where(valued & (F.col("open") < (1 << len(ATTRIBUTES)) - 1) & (F.col("n_slow") > 0)).withColumn("all", everything).where(
