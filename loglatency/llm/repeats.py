@@ -6,8 +6,7 @@ in runs:
 
 1. Each window picks an anchor inside itself by its content alone, so equal
    windows pick the same anchor.  Neighbouring windows with the same anchor
-   form a run.  One row per run is shuffled, by the
-   hash of the anchor's symbols.
+   form a run.  One row per run is shuffled, by the hash of the anchor's symbols.
 2. A run that a document with a smaller id has too is covered as a whole.
    What is left is the first copy of each run.  Where one anchor has several
    different runs, these may still share single windows.
@@ -17,7 +16,8 @@ in runs:
    are hashed one by one and the first document of each is found by aggregation.
 4. The covered windows go back to their documents.
 
-Rows without an id take no part in the search and have nothing removed.
+Rows without an id take no part in the search and have nothing removed.  Different
+texts of one id don't cover each other; equal rows are each judged alike.
 """
 
 from __future__ import annotations
@@ -42,10 +42,10 @@ Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]
 # first << 12 | (anchor - first) << 6 | (last - first).
 RANGE_BITS, ANCHOR_BITS, LOW = 12, 6, 63
 # Equal runs are found by their hashes alone, so these are kept in full.
-RUN_SCHEMA = "doc_id long, anchor long, run long, range long"
-EXCERPT_SCHEMA = "doc_id long, anchor long, range long, excerpt binary"
-RANGE_SCHEMA = "doc_id long, range long"
-WINDOW_SCHEMA = "doc_id long, range long, window long"
+RUN_SCHEMA = "anchor long, run long, range long"
+EXCERPT_SCHEMA = "anchor long, range long, excerpt binary"
+RANGE_SCHEMA = "range long"
+WINDOW_SCHEMA = "range long, window long"
 
 # Runs of one anchor that are compared in one task.
 CROWD = 50_000
@@ -129,7 +129,11 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
     them and, for each k, whether there is a window starting k symbols before
     the anchor; it returns which of these windows a smaller document has too.
     """
-    text = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    text, keys = _keyed_texts(documents.where("doc_id IS NOT NULL"))
+    key_schema = "".join(f"{k} long, " for k in keys)
+
+    def owners(rows: pa.RecordBatch, doc: np.ndarray) -> list[pa.Array]:
+        return [rows.column(k).take(pa.array(doc)) for k in keys]
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,8 +141,8 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
                 values, bounds, _ = symbols(data, offsets)
                 doc, ranges, anchor, run = find_runs(values, bounds, cut)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(doc)), as_signed(anchor), as_signed(run), pa.array(ranges)],
-                    ["doc_id", "anchor", "run", "range"])
+                    [*owners(rows, doc), as_signed(anchor), as_signed(run), pa.array(ranges)],
+                    [*keys, "anchor", "run", "range"])
 
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,9 +156,8 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
                 width = beside.shape[1] * beside.itemsize
                 packed = pa.Array.from_buffers(pa.binary(width), len(beside), [None, pa.py_buffer(beside.tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(doc)), asked.field("anchor"), pa.array(ranges),
-                     packed.cast(pa.binary())],
-                    ["doc_id", "anchor", "range", "excerpt"])
+                    [*owners(rows, doc), asked.field("anchor"), pa.array(ranges), packed.cast(pa.binary())],
+                    [*keys, "anchor", "range", "excerpt"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,8 +169,8 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
                 step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 doc, start = np.repeat(doc, count), np.repeat(ranges >> RANGE_BITS, count) + step
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(doc)), pa.array(start << RANGE_BITS), as_signed(hashes[bounds[doc] + start])],
-                    ["doc_id", "range", "window"])
+                    [*owners(rows, doc), pa.array(start << RANGE_BITS), as_signed(hashes[bounds[doc] + start])],
+                    [*keys, "range", "window"])
 
     def compare_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = symbols(np.empty(0, dtype=np.uint8), np.zeros(1, dtype=np.int64))[2].dtype
@@ -179,34 +182,47 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
             has = (back <= ahead[:, None]) & (back >= (ahead - (ranges & LOW))[:, None])
             row, k = np.nonzero(compare(anchors, ids, beside, has) & has)
             start = (ranges[row] >> RANGE_BITS) + ahead[row] - k
-            yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(start << RANGE_BITS)], ["doc_id", "range"])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(group.column(k).to_numpy()[row]) for k in keys), pa.array(start << RANGE_BITS)], [*keys, "range"])
 
-    runs = text.mapInArrow(cut_runs, RUN_SCHEMA).repartition("anchor")
+    runs = text.mapInArrow(cut_runs, key_schema + RUN_SCHEMA).repartition("anchor")
     same_anchor = Window.partitionBy("anchor")
     same_run = Window.partitionBy("anchor", "run").orderBy("doc_id")
     path = new_work_dir(documents.sparkSession, "repeated-runs")
     runs.select(
-        "doc_id", "anchor", "range",
+        *keys, "anchor", "range",
         (F.first("doc_id").over(same_run) < F.col("doc_id")).alias("whole"),
         (F.min("run").over(same_anchor) < F.max("run").over(same_anchor)).alias("several"),
         (F.count("*").over(same_anchor) > CROWD).alias("crowd"),
-    ).where("whole OR several").drop("several").write.parquet(path)
+    ).where("whole OR several").select(
+        *keys, F.when(~F.col("whole"), F.col("anchor")).alias("anchor"), "range", "whole", "crowd").write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
-    asked = found.where("NOT whole AND NOT crowd").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "range")).alias("asked"))
+    # What is joined with the texts grows with them, so it is never sent to every task.
+    asked = found.where("NOT whole AND NOT crowd").groupBy(*keys).agg(F.collect_list(F.struct("anchor", "range")).alias("asked"))
     single = (
-        text.join(asked, "doc_id").mapInArrow(cut_excerpts, EXCERPT_SCHEMA)
+        text.join(asked.hint("merge"), keys).mapInArrow(cut_excerpts, key_schema + EXCERPT_SCHEMA)
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(compare_excerpts, RANGE_SCHEMA)
+        .mapInArrow(compare_excerpts, key_schema + RANGE_SCHEMA)
     )
-    ranges = found.where("whole").select("doc_id", "range").unionAll(single)
+    ranges = found.where("whole").select(*keys, "range").unionAll(single)
     crowded = found.where("NOT whole AND crowd")
     if not crowded.isEmpty():
         path = new_work_dir(documents.sparkSession, "crowded-windows")
-        text.join(crowded.groupBy("doc_id").agg(F.collect_list("range").alias("crowded")), "doc_id").mapInArrow(
-            hash_windows, WINDOW_SCHEMA).write.parquet(path)
+        text.join(crowded.groupBy(*keys).agg(F.collect_list("range").alias("crowded")).hint("merge"), keys).mapInArrow(
+            hash_windows, key_schema + WINDOW_SCHEMA).write.parquet(path)
         windows = documents.sparkSession.read.parquet(path)
         first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
-        ranges = ranges.unionAll(windows.join(first, "window").where("first < doc_id").select("doc_id", "range"))
-    marked = text.join(ranges.groupBy("doc_id").agg(F.collect_list("range").alias("ranges")), "doc_id", "left")
+        ranges = ranges.unionAll(windows.join(first, "window").where("first < doc_id").select(*keys, "range"))
+    marked = text.join(ranges.groupBy(*keys).agg(F.collect_list("range").alias("ranges")).hint("merge"), keys, "left").select(
+        "doc_id", "text", "ranges")
     without_id = documents.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("array<long>").alias("ranges"))
     return marked.unionAll(without_id)
+
+
+def _keyed_texts(documents: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The texts and the columns that tell them apart: their id, and their hash
+    too if any id has several texts."""
+    version = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = documents.select("doc_id", "text")
+    several = texts.groupBy("doc_id").agg(F.min(version).alias("least"), F.max(version).alias("most")).where("least != most")
+    return (texts, ["doc_id"]) if several.isEmpty() else (texts.withColumn("version", version), ["doc_id", "version"])

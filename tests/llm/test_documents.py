@@ -85,6 +85,16 @@ def test_different_words_with_similar_hashes(spark):
     assert {r.doc_id: r.kept for r in got} == dict(enumerate(texts))
 
 
+@pytest.mark.usefixtures("crowd")
+def test_repeats_in_texts_that_share_an_id(spark):
+    a, b = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(1, a), (2, b), (2, a + " more"), (2, "short"), (2, None), (3, b), (3, b), (3, "x" * 49)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(1, a), (2, b), (2, "more"), (2, "short"), (2, ""), (3, ""), (3, ""), (3, "x" * 49)]
+    for found in (byte_repeats.remove_repeated_bytes(table), word_repeats.remove_repeated_passages(table)):
+        assert sorted((r.doc_id, r.kept if isinstance(r.kept, str) else r.kept.decode().strip()) for r in found.collect()) == sorted(left)
+
+
 def test_near_duplicates_in_large_groups(spark, monkeypatch):
     # A chain of texts, each linked with the next only, compared in blocks of a few texts
     monkeypatch.setattr(ngram_join, "BLOCK", 3)
@@ -95,6 +105,23 @@ def test_near_duplicates_in_large_groups(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {**dict.fromkeys(range(30), 0), 99: 99}
 
 
+def test_short_texts_with_a_common_footer(spark):
+    """Texts share a footer of shingles; it must neither link them nor hide the links of real near copies."""
+    rng = np.random.default_rng(6)
+    footer = " ".join(f"footer{i}" for i in range(12))
+    own = [" ".join(f"w{k}" for k in rng.integers(0, 10**6, 30)) for _ in range(600)]
+    rows = [(i, f"{text} {footer}") for i, text in enumerate(own)]
+    rows += [(1000 + i, f"{text} changed {footer}") for i, text in enumerate(own[:100])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicate_components(table).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+    sets = table.limit(600).mapInArrow(ngram_join.read_sets, ngram_join.SET_SCHEMA)
+    common = ngram_join.most_common_shingles(sets)
+    rows = sets.selectExpr("n_shingles", "inline(sketches)").mapInArrow(
+        lambda batches: ngram_join.choose_segments(batches, common), "n_shingles long, keys array<long>, sampled int, bits binary")
+    assert rows.selectExpr("explode(keys) AS key").groupBy("key").count().agg({"count": "max"}).first()[0] <= 2
+
+
 def test_near_duplicates(documents, rows):
     sets, component = {}, {}
     for doc_id, text, _ in rows[:-1]:
@@ -127,6 +154,14 @@ def test_encoding_equals_the_tokenizers_library(documents, rows):
         assert got[doc_id].ids == " ".join(map(str, ids)) and got[doc_id].n_tokens == len(ids)
 
 
+def test_text_without_spaces_is_not_remembered():
+    tokenizer = bpe.Tokenizer(open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY), encoding="utf-8").read())
+    rng = np.random.default_rng(1)
+    for _ in range(50):
+        tokenizer.round_trip("".join(map(chr, rng.integers(0x4E00, 0x9F00, 1500))))
+    assert not tokenizer.units and not tokenizer.chunks
+
+
 def test_repeated_lines(spark):
     rows = [(1, "a\nb\nc\nd", "k"), (2, "x\na\nb\nc\ny", "k"), (3, "a\n\n z ", "k"), (4, None, "k"), (5, "", "k"), (None, "a\nb\nc", "k")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lines string")
@@ -135,6 +170,26 @@ def test_repeated_lines(spark):
     assert (got[2].n_lines, got[2].n_removed, got[2].lines) == (5, 3, "k")
 
 
+def test_repeated_lines_against_every_run_of_three(spark):
+    """Made-up texts of few different lines, with blank ones, spaces and both line ends."""
+    rng = np.random.default_rng(8)
+    texts = [rng.choice(["\n", "\r\n"]).join(
+        "" if k < 0 else " " * (k % 2) + f"line {k}" for k in rng.integers(-2, 9, rng.integers(0, 12))) for _ in range(300)]
+    seen, want = set(), {}
+    for doc_id, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        for a, b, c in zip(filled, filled[1:], filled[2:]):
+            run = tuple(lines[i].strip() for i in (a, b, c))
+            if run in seen:
+                gone.update(range(a, c + 1))
+            seen.add(run)
+        want[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone), len(filled), len(gone & set(filled))
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got.collect()} == want
+    assert sum(n for _, _, n in want.values()) > 100
+
+
 def test_repeated_lines_whose_pairs_first_stood_elsewhere(spark):
     # Whichever pair of the run is its fingerprint, that pair alone stood earlier in other surroundings
     pairs = [(1, "q\na\nb\nr"), (2, "s\nb\nc\nt"), (3, "u\nc\nd\nv")]
@@ -149,8 +204,49 @@ def test_repeated_lines_of_texts_that_share_an_id(spark):
     assert sorted((r.doc_id, r.text) for r in got) == [(1, "a\nb\nc"), (2, "d"), (2, "k\nl\nm\nn"), (2, "k\nl\nm\nn")]
 
 
+def test_rates_are_the_best_ones(spark):
+    """The fitted rates against many small steps on the same squared distance; one domain is rare, one unwanted."""
+    rng = np.random.default_rng(2)
+    lexicon = {name: [f"{name}{i}" for i in range(20)] for name in ("common", "rare", "unwanted")}
+    names = ["common"] * 60 + ["rare"] * 4 + ["unwanted"] * 16
+    rows = [(i, " ".join(rng.choice(lexicon[name], rng.integers(20, 60)))) for i, name in enumerate(names)] + [(None, None), (99, "")]
+    labels = [(i, name) for i, name in enumerate(names) if i % 2]
+    targets = {"common": 0.7, "rare": 0.3, "unwanted": 0.0}
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, domain string"), targets)
+    found = found.toPandas()
+    assert len(found) == len(rows)
+    member, tokens, rate = np.stack(found.membership), found.n_tokens.to_numpy(), found.rate.to_numpy()
+    total, target = tokens.sum(), np.array([0.7, 0.3, 0.0]) / 0.7 * (tokens @ member)[0]
+
+    def distance(r):
+        return ((r * tokens @ member - target)**2).sum() / total**2 + mixing.PULL * (tokens * (r - 1)**2).sum() / total
+
+    best = np.ones(len(rows))
+    for _ in range(20_000):
+        best = np.maximum(best - 0.5 * (member @ (best * tokens @ member - target) / total + mixing.PULL * (best - 1)), 0)
+    assert distance(rate) < distance(best) + 1e-4 and rate.min() >= 0 and rate.max() > 4
+    share = rate * tokens @ member
+    assert np.abs(share / share.sum() - [0.7, 0.3, 0.0]).max() < 0.03
+
+
+def test_a_very_long_text(spark):
+    """Two million characters beside a short copy of their end."""
+    rng = np.random.default_rng(9)
+    text = " ".join(f"w{i}" for i in rng.integers(0, 10**5, 300_000))
+    table = spark.createDataFrame([(1, text), (2, text[-2000:]), (3, text)], "doc_id long, text string")
+    kept = {r.doc_id: len(r.kept) for r in byte_repeats.remove_repeated_bytes(table).collect()}
+    assert kept == {1: len(text), 2: 0, 3: 0}
+    assert {r.doc_id: r.n_removed for r in word_repeats.remove_repeated_passages(table).collect()}[3] == 300_000
+    assert {r.doc_id: r.component_id for r in ngram_join.near_duplicate_components(table).collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
+    labels = none.selectExpr("doc_id", "1 AS quality", "0 AS toxic", "'clean' AS domain")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
+    assert bpe.encode_and_decode(none, path).count() == 0
+    assert quality.score_quality(none, labels).count() == 0
+    assert mixing.mix(none, labels, mixing.TARGETS).count() == 0
     assert byte_repeats.remove_repeated_bytes(none).count() == 0
     assert word_repeats.remove_repeated_passages(none).count() == 0
     assert ngram_join.near_duplicate_components(none).count() == 0

@@ -103,6 +103,11 @@ def test_all_declared_links_share_decisions(spark):
     assert got == {**dict.fromkeys((1, 2, 3, 4, 5, 7, 9), "block"), **dict.fromkeys((6, 8, 10), "allow")}
 
 
+def test_no_vectors_and_no_pages(spark):
+    assert vector_dedup.near_identical_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+    assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(149, 99), (7, 7), (None, 3)]
     got = {r.id: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
