@@ -78,9 +78,10 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, ready for training."""
+    """Token ids of every document, ready for training; none for a text without words."""
     encoded = encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return encoded.select("doc_id", "n_tokens", F.split("ids", " ").cast("array<int>").alias("ids"))
+    numbers = F.when(F.col("n_tokens") > 0, F.split("ids", " ")).otherwise(F.array().cast("array<string>"))
+    return encoded.select("doc_id", "n_tokens", numbers.cast("array<int>").alias("ids"))
 
 
 STAGES = [

@@ -36,3 +36,9 @@ def test_stages_keep_columns_of_any_name(spark, tmp_path):
     table = _table(spark, [(1, "one two"), (2, "three")]).selectExpr("*", *(f"concat('own ', doc_id) AS {n}" for n in names))
     for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.mix_domains):
         assert sorted(map(tuple, stage(spark, table, str(tmp_path)).collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_encoding_texts_without_words(spark):
+    table = spark.createDataFrame([(1, "one two"), (2, ""), (3, " \n"), (4, None)], "doc_id long, text string")
+    encoded = {r.doc_id: (r.n_tokens, len(r.ids)) for r in corpus_pipeline.encode(spark, table, "").collect()}
+    assert encoded == {1: (2, 2), 2: (0, 0), 3: (0, 0), 4: (0, 0)}
