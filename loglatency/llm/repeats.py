@@ -207,10 +207,9 @@ def find_repeats(documents: DataFrame, symbols: Callable[..., Symbols], cut: Win
     ranges = found.where("whole").select(*keys, "range").unionAll(single)
     crowded = found.where("NOT whole AND crowd")
     if not crowded.isEmpty():
-        path = new_work_dir(documents.sparkSession, "crowded-windows")
-        text.join(crowded.groupBy(*keys).agg(F.collect_list("range").alias("crowded")).hint("merge"), keys).mapInArrow(
-            hash_windows, key_schema + WINDOW_SCHEMA).write.parquet(path)
-        windows = documents.sparkSession.read.parquet(path)
+        # Part of the same plan as the joins above and below, so the texts are shuffled once for all of them.
+        windows = text.join(crowded.groupBy(*keys).agg(F.collect_list("range").alias("crowded")).hint("merge"), keys).mapInArrow(
+            hash_windows, key_schema + WINDOW_SCHEMA)
         first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
         ranges = ranges.unionAll(windows.join(first, "window").where("first < doc_id").select(*keys, "range"))
     marked = text.join(ranges.groupBy(*keys).agg(F.collect_list("range").alias("ranges")).hint("merge"), keys, "left").select(

@@ -95,6 +95,26 @@ def test_repeats_in_texts_that_share_an_id(spark):
         assert sorted((r.doc_id, r.kept if isinstance(r.kept, str) else r.kept.decode().strip()) for r in found.collect()) == sorted(left)
 
 
+def test_crowded_anchors_read_the_texts_no_more_often(spark, monkeypatch):
+    line = " ".join(f"word{i}" for i in range(30))
+    texts = spark.createDataFrame([(i, f"start{i} {line} end{i}") for i in range(40)], "doc_id long, text string")
+
+    def rows_read(most_runs):
+        monkeypatch.setattr(repeats, "CROWD", most_runs)
+        read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        removed = {r.doc_id: r.n_removed for r in word_repeats.remove_repeated_passages(texts.mapInArrow(count, texts.schema)).collect()}
+        assert removed == {i: 30 * (i > 0) for i in range(40)}
+        return read.value
+
+    assert rows_read(repeats.CROWD) == rows_read(1) > 0
+
+
 def test_near_duplicates_in_large_groups(spark, monkeypatch):
     # A chain of texts, each linked with the next only, compared in blocks of a few texts
     monkeypatch.setattr(ngram_join, "BLOCK", 3)
