@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The four white-space characters JSON allows around a value.
 JSON_WHITESPACE = " \t\n\r"
@@ -87,7 +88,8 @@ def _bind(value: Column, body) -> Column:
 
 def number_text(text: Column, key: str) -> Column:
     """The number of a top-level field exactly as the JSON object ``text`` writes it."""
-    return json_string_value(F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')), key)
+    field = StructType([StructField(key, StringType())])
+    return F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), field)[key]
 
 
 def parse_json_lenient(text: Column) -> Column:
