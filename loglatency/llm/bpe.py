@@ -16,18 +16,24 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglatency.llm.text import text_slices
+
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
-END_MARK = "\n"  # stands for the word end in the automaton; no token holds a line break
+END_MARK = "\u0100"  # stands for the word end in the automaton; no byte is read as this character
 NEVER = float("inf")
+NONE = -1  # in place of a token's id
 REMEMBERED = 300_000  # words kept per worker; others are encoded again
 LONGEST_REMEMBERED = 32  # characters; text without spaces would fill the memory otherwise
 SCHEMA = "doc_id long, n_tokens long, ids string, decoded string"
@@ -47,53 +53,61 @@ def byte_symbols() -> list[str]:
 
 
 class PrefixEncoder:
-    """Encodes single words into lists of token ids."""
+    """Encodes single words, given as one character a byte, into lists of token ids."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list):
-        self.ids = vocabulary
-        self.rank: dict[tuple[str, str], int] = {}
-        self.known: dict[tuple[str, str], bool] = {}
-        parts: dict[str, tuple[str, str]] = {}
-        for rank, pair in enumerate(merges):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.rank[left, right] = rank
-            parts.setdefault(left + right, (left, right))
-        # A token's pieces along its right and left edge, outermost first, each
-        # with the rank of the merge that takes it up.
-        self.right_edge: dict[str, list[tuple[str, float]]] = {}
-        self.left_edge: dict[str, list[tuple[str, float]]] = {}
-        self.automaton = ahocorasick.Automaton()
-        for token in sorted(vocabulary, key=lambda t: self.rank.get(parts.get(t), -1)):
-            if token in parts:
-                left, right = parts[token]
-                if left not in self.right_edge or right not in self.right_edge or not self._apart(left, right, True):
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in merges]
+        self.n_ids = max(vocabulary.values()) + 1
+        self.rank = {vocabulary[left] * self.n_ids + vocabulary[right]: rank
+                     for rank, (left, right) in enumerate(merges) if left in vocabulary and right in vocabulary}
+        self.known: dict[int, bool] = {}
+        # The two tokens that each token is merged from and that merge's rank.
+        self.left, self.right, self.merged = (array("i", [NONE]) * self.n_ids for _ in range(3))
+        self.size = array("i", [0]) * self.n_ids
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        made_by: dict[str, int] = {}
+        for rank, (left, right) in enumerate(merges):
+            made_by.setdefault(left + right, rank)
+        byte_of = {ord(symbol): b for b, symbol in enumerate(byte_symbols())}
+        for token in sorted(vocabulary, key=lambda t: made_by.get(t, -1)):
+            number = vocabulary[token]
+            if token in made_by:
+                left, right = (vocabulary.get(piece, NONE) for piece in merges[made_by[token]])
+                if NONE in (left, right) or not self.size[left] or not self.size[right] or not self._apart(left, right, True):
                     continue  # encoding its characters gives other tokens
-                rank = self.rank[left, right]
-                self.right_edge[token] = [(token, NEVER), (right, rank), *self.right_edge[right][1:]]
-                self.left_edge[token] = [(token, NEVER), (left, rank), *self.left_edge[left][1:]]
-            else:
-                self.right_edge[token] = self.left_edge[token] = [(token, NEVER)]
-            marked = token.removesuffix(WORD_END) + END_MARK if token.endswith(WORD_END) else token
-            self.automaton.add_word(marked, (len(marked), token))
+                self.left[number], self.right[number], self.merged[number] = left, right, made_by[token]
+            marked = token.removesuffix(WORD_END).translate(byte_of) + (END_MARK if token.endswith(WORD_END) else "")
+            self.size[number] = len(marked)
+            self.automaton.add_word(marked, number)
         self.automaton.make_automaton()
 
-    def _apart(self, left: str, right: str, joined: bool = False) -> bool:
+    def _edge(self, token: int, inner: array) -> list[tuple[int, float]]:
+        """A token's pieces along one edge, outermost first, each with the rank
+        of the merge that takes it up."""
+        pieces, taken = [], NEVER
+        while token != NONE:
+            pieces.append((token, taken))
+            token, taken = inner[token], self.merged[token]
+        return pieces
+
+    def _apart(self, left: int, right: int, joined: bool = False) -> bool:
         """Whether nothing merges across the boundary of two tokens.
 
         Two pieces beside the boundary merge if that comes before either is
         taken up inside its own token; of equal merges the left one comes
         first.  With ``joined``, the merge of the two whole tokens is allowed.
         """
-        for a, a_taken in self.right_edge[left]:
-            for b, b_taken in self.left_edge[right]:
-                rank = self.rank.get((a, b))
+        after = self._edge(right, self.left)
+        for a, a_taken in self._edge(left, self.right):
+            for b, b_taken in after:
+                rank = self.rank.get(a * self.n_ids + b)
                 if rank is not None and rank < a_taken and rank <= b_taken and not (
                         joined and a_taken is NEVER and b_taken is NEVER):
                     return False
         return True
 
-    def compatible(self, left: str, right: str) -> bool:
-        pair = left, right
+    def compatible(self, left: int, right: int) -> bool:
+        pair = left * self.n_ids + right
         found = self.known.get(pair)
         if found is None:
             found = self._apart(left, right)
@@ -102,64 +116,79 @@ class PrefixEncoder:
         return found
 
     def encode(self, word: str) -> list[int]:
-        last: list[tuple[int, str] | None] = [None] * (len(word) + 2)
-        for end, (size, token) in self.automaton.iter(word + END_MARK):
-            start = end + 1 - size
-            if last[end + 1] is None and (not start or (before := last[start]) and self.compatible(before[1], token)):
-                last[end + 1] = start, token
+        last, size = [NONE] * (len(word) + 2), self.size
+        for end, token in self.automaton.iter(word + END_MARK):
+            if last[end + 1] == NONE:
+                start = end + 1 - size[token]
+                if not start or (last[start] != NONE and self.compatible(last[start], token)):
+                    last[end + 1] = token
         ids, at = [], len(word) + 1
         while at:
-            at, token = last[at]
-            ids.append(self.ids[token])
+            ids.append(last[at])
+            at -= size[last[at]]
         return ids[::-1]
 
 
 class Tokenizer:
-    """Encodes whole texts and decodes them again, remembering frequent words."""
+    """Encodes whole texts and decodes them again, remembering frequent words.
+
+    An encoded text is a string with one character per token, whose code point
+    is the token's id: every worker remembers many words, and lists of numbers
+    take several times the memory.
+    """
 
     def __init__(self, description: str):
         settings = json.loads(description)
-        self.vocabulary = settings["model"]["vocab"]
+        vocabulary = settings["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.words = PrefixEncoder({t: i for t, i in self.vocabulary.items() if t not in self.special},
-                                   settings["model"]["merges"])
-        self.tokens = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
-        self.symbols = byte_symbols()
+        self.words = PrefixEncoder({t: i for t, i in vocabulary.items() if t not in self.special}, settings["model"]["merges"])
+        names = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
+        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
+        self.numbers = pa.array(map(str, range(len(self.names))), pa.string())
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.units: dict[str, list[int]] = {}
-        self.chunks: dict[str, tuple[str, str]] = {}
+        self.units: dict[str, str] = {}
+        self.chunks: dict[str, str] = {}
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join([self.tokens[i] for i in ids])
-
-    def encode_unit(self, unit: str) -> list[int]:
-        ids = self.units.get(unit)
-        if ids is None:
-            ids = self.words.encode("".join([self.symbols[b] for b in unit.encode()]))
+    def encode_unit(self, unit: str) -> str:
+        found = self.units.get(unit)
+        if found is None:
+            found = "".join(map(chr, self.words.encode(unit.encode().decode("latin-1"))))
             if len(unit) <= LONGEST_REMEMBERED and len(self.units) < REMEMBERED:
-                self.units[unit] = ids
-        return ids
+                self.units[unit] = found
+        return found
 
-    def encode_chunk(self, chunk: str) -> tuple[str, str]:
-        """Ids and decoded text of a stretch without white space."""
-        ids = [i for unit in UNITS.findall(chunk) for i in self.encode_unit(unit)]
-        found = " ".join(map(str, ids)), self.decode(ids)
+    def encode_chunk(self, chunk: str) -> str:
+        """Encodes a stretch without white space."""
+        units = UNITS.findall(chunk)
+        # A chunk of one unit shares its strings with that unit.
+        found = self.encode_unit(chunk) if units == [chunk] else "".join(map(self.encode_unit, units))
         if len(chunk) <= LONGEST_REMEMBERED and len(self.chunks) < REMEMBERED:
             self.chunks[chunk] = found
         return found
 
-    def round_trip(self, text: str) -> tuple[str, str]:
-        """The text's ids, joined by spaces, and the text decoded from them."""
-        known, pairs = self.chunks.get, []
+    def encode(self, text: str) -> str:
+        known, encoded = self.chunks.get, []
         parts = self.split_special.split(text) if self.split_special and "<|" in text else [text]
         for part in parts:
             if part in self.special:
-                pairs.append((str(self.special[part]), self.decode([self.special[part]])))
+                encoded.append(chr(self.special[part]))
                 continue
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             chunks = WHITE_SPACE.split(part) if SEPARATORS.search(part) else part.split()
-            pairs += [known(c) or self.encode_chunk(c) for c in chunks if c]
-        return " ".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs])
+            encoded += [known(c) or self.encode_chunk(c) for c in chunks if c]
+        return "".join(encoded)
+
+    def spell(self, encoded: list[str]) -> tuple[pa.Array, pa.Array]:
+        """The ids of each encoded text as decimal numbers joined by spaces, and its decoded text."""
+        ids = np.frombuffer("".join(encoded).encode("utf-32-le", "surrogatepass"), dtype=np.int32)
+        offsets = pa.array(np.cumsum([0, *map(len, encoded)]), pa.int32())
+        return tuple(pc.binary_join(pa.ListArray.from_arrays(offsets, spelling.take(pa.array(ids))), " ")
+                     for spelling in (self.numbers, self.names))
+
+    def round_trip(self, text: str) -> tuple[str, str]:
+        """The text's ids, joined by spaces, and the text decoded from them."""
+        ids, decoded = self.spell([self.encode(text)])
+        return ids[0].as_py(), decoded[0].as_py()
 
 
 _loaded: dict[str, Tokenizer] = {}
@@ -179,12 +208,10 @@ def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded.get(vocabulary) or _loaded.setdefault(vocabulary, Tokenizer(description.value))
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                pairs = [tokenizer.round_trip(text or "") for text in part.column("text").to_pylist()]
+            for part, _, _ in text_slices(batch):
+                encoded = [tokenizer.encode(text or "") for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([ids.count(" ") + 1 if ids else 0 for ids, _ in pairs], pa.int64()),
-                     pa.array([p[0] for p in pairs], pa.string()), pa.array([p[1] for p in pairs], pa.string())],
+                    [part.column("doc_id"), pa.array(map(len, encoded), pa.int64()), *tokenizer.spell(encoded)],
                     ["doc_id", "n_tokens", "ids", "decoded"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, SCHEMA)

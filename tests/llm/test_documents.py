@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -182,6 +183,22 @@ def test_text_without_spaces_is_not_remembered():
     assert not tokenizer.units and not tokenizer.chunks
 
 
+def test_remembered_words_take_little_memory():
+    """Every worker of an executor remembers words of its own."""
+    description = open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY), encoding="utf-8").read()
+    rng = np.random.default_rng(2)
+    words = ["".join(map(chr, rng.integers(97, 123, 9))) for _ in range(10_000)]
+    tracemalloc.start()
+    tokenizer = bpe.Tokenizer(description)
+    vocabulary = tracemalloc.get_traced_memory()[0]
+    for word in words:
+        tokenizer.round_trip(word)
+    remembered = tracemalloc.get_traced_memory()[0] - vocabulary
+    tracemalloc.stop()
+    assert len(tokenizer.chunks) == len(set(words))
+    assert vocabulary < 40e6 and remembered < 800 * len(words)
+
+
 def test_repeated_lines(spark):
     rows = [(1, "a\nb\nc\nd", "k"), (2, "x\na\nb\nc\ny", "k"), (3, "a\n\n z ", "k"), (4, None, "k"), (5, "", "k"), (None, "a\nb\nc", "k")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lines string")
